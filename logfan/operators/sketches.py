@@ -1,0 +1,73 @@
+"""Frequent items in one pass with memory that does not grow with distinct items.
+
+Each task keeps a Misra-Gries summary of at most ``k`` counters.  An Arrow batch
+is counted exactly, added to the summary, and the summary is cut back to ``k``
+counters by subtracting the (k+1)-th largest count (the merge step of mergeable
+summaries).  A task's estimates are at most ``n_task / (k+1)`` below the truth
+and never above it, so the sum of all tasks' estimates is at most
+``N / (k+1)`` below the true count.  Only the ``<= k`` counters of each task
+are shuffled.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Ship the summary function to Python workers by value, so executors need only
+# pandas, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "item string, estimate long, is_total boolean"
+
+
+def _cut(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    ordered = sorted(counts.values(), reverse=True)
+    floor = ordered[k]
+    return {item: c - floor for item, c in counts.items() if c > floor}
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            for item, c in values.value_counts(dropna=True).items():
+                counts[item] = counts.get(item, 0) + int(c)
+            counts = _cut(counts, k)
+        out = pd.DataFrame(
+            {"item": list(counts.keys()), "estimate": list(counts.values()), "is_total": False}
+        )
+        yield pd.concat(
+            [out, pd.DataFrame({"item": [None], "estimate": [total], "is_total": [True]})],
+            ignore_index=True,
+        )
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, share: float, error: float = 0.001) -> DataFrame:
+    """Items whose count may reach ``share`` of all rows, with estimates at most ``error * N`` low.
+
+    Every item with a true count >= share * N is returned; a returned item has a
+    true count >= (share - error) * N.  ``k = ceil(1 / error)`` counters per task.
+    """
+    k = int(-(-1 // error))
+    summaries = df.select(column).mapInPandas(_summaries(column, k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("estimate").alias("estimate"))
+    everything = Window.partitionBy()
+    with_total = merged.withColumn(
+        "_n", F.max(F.when(F.col("is_total"), F.col("estimate"))).over(everything)
+    )
+    return with_total.where(
+        ~F.col("is_total") & (F.col("estimate") >= F.lit(share - error) * F.col("_n"))
+    ).select("item", F.col("estimate").cast("long").alias("estimate"))

@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some queries return, over the same tables registered as views."""
+
+ALL: dict[str, str] = {}

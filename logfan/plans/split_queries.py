@@ -77,6 +77,16 @@ def split_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.split_log(parsed_log(spark, data_dir))
 
 
+def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the log topic with each topic position processed once.
+
+    Copies at one position are identical rows, so any one is kept; a log re-sent
+    at another offset is another position and is split again.
+    """
+    unique = topic_source(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
+    return routing.split_log(parse_envelopes(unique))
+
+
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON messages of the page, display, action and start tables."""
     return routing.encode_records(parsed_log(spark, data_dir))

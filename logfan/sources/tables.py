@@ -9,6 +9,8 @@ pushes them into the Parquet scan (row-group skipping on offsets).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,25 @@ def read_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXTENT_DDL).parquet(table_path(data_dir, EXTENT_TABLE))
 
 
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:") :] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
 def stream_raw(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw topic table read as a stream of appended files."""
+    """The raw topic table read as a stream of appended files.
+
+    A table stored as a folder is streamed as is; a table stored as one file is
+    streamed from its folder with a file-name filter, because a streaming file
+    source watches folders.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, RAW_TABLE))
+    path = table_path(data_dir, RAW_TABLE)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def stream_topic(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC, **kw) -> DataFrame:
