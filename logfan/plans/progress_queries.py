@@ -212,3 +212,103 @@ def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records with their parse status, for reports that need both."""
     return parse_envelopes(topic_source(spark, data_dir)).drop(ENV).withColumnRenamed(STATUS, "status")
+
+
+# DuckDB statements of what some of the queries above return, over the same
+# tables registered as views under their names; tests compare the two.
+DUPLICATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM ods_base_log GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""
+
+BATCH_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(*) AS records
+FROM ods_base_log GROUP BY topic, "partition"
+"""
+
+READ_OFFSETS_SQL = """
+SELECT topic, group_id, "partition", arg_max(until_offset, commit_seq) AS until_offset
+FROM offset_ledger GROUP BY topic, group_id, "partition"
+"""
+
+STARTING_OFFSETS_SQL = """
+WITH committed AS (
+  SELECT "partition", arg_max(until_offset, commit_seq) AS until_offset FROM offset_ledger
+  WHERE topic = 'ODS_BASE_LOG' AND group_id = 'ODS_BASE_LOG_GROUP' GROUP BY "partition"),
+present AS (SELECT DISTINCT "partition" FROM ods_base_log WHERE topic = 'ODS_BASE_LOG')
+SELECT 'ODS_BASE_LOG' AS topic, coalesce(p."partition", c."partition") AS "partition",
+       coalesce(c.until_offset, -2) AS start_offset
+FROM present p FULL OUTER JOIN committed c ON p."partition" = c."partition"
+"""
+
+TOPIC_SOURCE_SQL = """
+SELECT topic, "partition", "offset", key, value, broker_ts FROM ods_base_log WHERE topic = 'ODS_BASE_LOG'
+"""
+
+TOPIC_SOURCE_FROM_OFFSETS_SQL = """
+WITH s AS (
+  SELECT "partition", arg_max(until_offset, commit_seq) AS start_offset FROM offset_ledger
+  WHERE topic = 'ODS_BASE_LOG' AND group_id = 'ODS_BASE_LOG_GROUP' GROUP BY "partition")
+SELECT o.topic, o."partition", o."offset", o.key, o.value, o.broker_ts
+FROM ods_base_log o LEFT JOIN s ON o."partition" = s."partition"
+WHERE o.topic = 'ODS_BASE_LOG' AND (s.start_offset IS NULL OR o."offset" >= s.start_offset)
+"""
+
+LEDGER_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT topic, group_id, "partition", commit_seq, until_offset FROM offset_ledger),
+l AS (SELECT *, lag(until_offset) OVER (PARTITION BY topic, group_id, "partition" ORDER BY commit_seq)
+        AS previous_until_offset FROM c)
+SELECT topic, group_id, "partition", commit_seq, until_offset, previous_until_offset
+FROM l WHERE until_offset < previous_until_offset
+"""
+
+EXTENT_COVERAGE_GAPS_SQL = """
+SELECT DISTINCT o."partition", o."offset" FROM ods_base_log o
+WHERE o.topic = 'ODS_BASE_LOG' AND NOT EXISTS (
+  SELECT 1 FROM batch_extents e WHERE e.topic = o.topic AND e."partition" = o."partition"
+    AND o."offset" >= e.from_offset AND o."offset" < e.until_offset)
+"""
+
+EXTENT_OVERLAPS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM ods_base_log WHERE topic = 'ODS_BASE_LOG')
+SELECT r."partition", r."offset", count(*) AS times FROM r JOIN batch_extents e
+  ON e.topic = r.topic AND e."partition" = r."partition"
+ AND r."offset" >= e.from_offset AND r."offset" < e.until_offset
+GROUP BY r."partition", r."offset" HAVING count(*) >= 2
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (SELECT topic, group_id, "partition", arg_max(until_offset, commit_seq) AS committed
+             FROM offset_ledger GROUP BY ALL),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM ods_base_log GROUP BY ALL),
+offs AS (SELECT DISTINCT topic, "partition", "offset" FROM ods_base_log)
+SELECT p.topic, p.group_id, p."partition", e.end_offset, p.committed, e.end_offset - p.committed AS offset_lag,
+       (SELECT count(*) FROM offs o WHERE o.topic = p.topic AND o."partition" = p."partition"
+          AND o."offset" >= p.committed) AS records_behind
+FROM pos p JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition"
+"""
+
+UNCOMMITTED_BATCHES_SQL = """
+WITH ne AS (SELECT * FROM batch_extents WHERE from_offset < until_offset),
+hit AS (SELECT ne.query_id, ne.batch_id,
+               bool_and(EXISTS (SELECT 1 FROM offset_ledger l WHERE l.topic = ne.topic
+                 AND l."partition" = ne."partition" AND l.group_id = 'ODS_BASE_LOG_GROUP'
+                 AND l.until_offset = ne.until_offset)) AS committed
+        FROM ne GROUP BY ALL),
+open AS (SELECT query_id, batch_id FROM hit WHERE NOT committed)
+SELECT o.query_id, o.batch_id,
+       (SELECT min(planned_at) FROM batch_extents b WHERE b.query_id = o.query_id AND b.batch_id = o.batch_id) AS planned_at,
+       (SELECT count(*) FROM ne JOIN ods_base_log r ON r.topic = ne.topic AND r."partition" = ne."partition"
+          AND r."offset" >= ne.from_offset AND r."offset" < ne.until_offset
+        WHERE ne.query_id = o.query_id AND ne.batch_id = o.batch_id) AS records
+FROM open o
+"""
+
+REDELIVERED_LOGS_SQL = """
+WITH p AS (SELECT DISTINCT value, "partition", "offset" FROM ods_base_log
+           WHERE topic = 'ODS_BASE_LOG' AND value IS NOT NULL AND value <> '')
+SELECT value, count(*) AS positions, min({'p': "partition", 'o': "offset"}).p AS first_partition,
+       min({'p': "partition", 'o': "offset"}).o AS first_offset
+FROM p GROUP BY value HAVING count(*) >= 2
+"""
