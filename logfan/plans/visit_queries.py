@@ -121,8 +121,20 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per device-day.
     """
     pages = _device_pages(spark, data_dir).select("mid", utc_day(F.col("ts")).alias("day"), "ts", "page_id")
-    days = pages.select("day").distinct()
-    stage_rows = pages.where(F.col("page_id").isin(*FUNNEL_STAGES)).select("mid", "day", "ts", "page_id").distinct()
+    # Every stage join reads the stage rows; materializing them once (a small
+    # slice of the page views) keeps the log from being parsed once per stage.
+    # Rows of other pages collapse to one (day) row per day.
+    is_stage = F.col("page_id").isin(*FUNNEL_STAGES)
+    marked = checkpoint_frame(
+        pages.select(
+            F.when(is_stage, F.col("mid")).alias("mid"),
+            "day",
+            F.when(is_stage, F.col("ts")).alias("ts"),
+            F.when(is_stage, F.col("page_id")).alias("page_id"),
+        ).distinct()
+    )
+    days = marked.select("day").distinct()
+    stage_rows = marked.where(F.col("page_id").isNotNull())
     reached = []
     current = (
         stage_rows.where(F.col("page_id") == FUNNEL_STAGES[0])

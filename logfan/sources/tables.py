@@ -30,9 +30,23 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_TABLE))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input that arrives in fewer partitions than there are cores one
+    partition per core.
+
+    A small table stored as one file is a single input split, so the parse would
+    run in one task.  Large tables arrive in many splits and are left as they are:
+    the check only counts planned splits and adds no shuffle for them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_source(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
     """Records of one topic, compared exactly (case-sensitive); repeats and nulls kept."""
-    return read_raw(spark, data_dir).where(F.col("topic") == F.lit(topic))
+    return spread(read_raw(spark, data_dir).where(F.col("topic") == F.lit(topic)))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
