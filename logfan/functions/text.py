@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's functions to Python workers by value, so executors need
 # only pandas, not this package, on their path.
@@ -27,7 +28,7 @@ def normalize_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", text).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_series(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_text, na_action="ignore")
 
