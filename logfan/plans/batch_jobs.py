@@ -54,10 +54,11 @@ class SplitOutput:
     """Folders written by one split of one batch."""
 
     root: str
+    messages_dir: str | None = None
 
     @property
     def messages(self) -> str:
-        return f"{self.root}/messages"
+        return self.messages_dir or f"{self.root}/messages"
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -85,6 +86,7 @@ def split_to_folder(
     topics: Topics = Topics(),
     on_invalid: str = "quarantine",
     typed_tables: bool = True,
+    messages_dir: str | None = None,
 ) -> SplitOutput:
     """Split a raw batch into messages, quarantine and (optionally) typed tables under ``root``."""
     spark = raw.sparkSession
@@ -93,7 +95,7 @@ def split_to_folder(
         parsed = fail_on_reject(parsed)
     elif on_invalid != "quarantine":
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
-    out = SplitOutput(root)
+    out = SplitOutput(root, messages_dir)
     write_topic_table(fan_out(parsed, topics), out.messages)
     if typed_tables:
         tables = {

@@ -61,10 +61,19 @@ class SplitSink:
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.output_root}/batches/run={self.run_key}/batch={batch_id}"
 
+    def messages_dir(self, batch_id: int) -> str:
+        return f"{self.output_root}/messages/run={self.run_key}/batch={batch_id}"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            split_to_folder(batch, self.batch_dir(batch_id), self.topics, typed_tables=False)
+            split_to_folder(
+                batch,
+                self.batch_dir(batch_id),
+                self.topics,
+                typed_tables=False,
+                messages_dir=self.messages_dir(batch_id),
+            )
             ranges = O.batch_offset_ranges(batch)
             # Written first, committed second: a crash in between replays the
             # batch into the same folder.  An empty batch commits nothing.
@@ -92,11 +101,10 @@ def split_stream(
 
 def stream_messages(spark: SparkSession, output_root: str) -> DataFrame:
     """All messages written by every batch of every run under ``output_root``."""
-    path = f"{output_root}/batches"
+    path = f"{output_root}/messages"
     return (
-        spark.read.schema("key STRING, value STRING, topic STRING, run STRING, batch BIGINT")
-        .option("basePath", path)
-        .parquet(f"{path}/run=*/batch=*/messages")
+        spark.read.schema("key STRING, value STRING, run STRING, batch BIGINT, topic STRING")
+        .parquet(path)
         .where(F.col("topic") != F.lit(QUARANTINE))
         .select("topic", "value")
     )
