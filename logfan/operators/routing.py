@@ -64,10 +64,31 @@ def encode_records(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
     )
 
 
-def message_array(topics: Topics = Topics()) -> Column:
-    """All messages a parsed record yields, as one array column."""
+PAGE_PREFIX = "_pf_"
+START_PREFIX = "_sf_"
+
+
+def with_message_fields(parsed: DataFrame) -> DataFrame:
+    """Adds the page and start message fields as columns, computed once per log.
+
+    Display and action messages repeat every page field; computing them here
+    keeps the coercions out of the per-element lambdas.
+    """
     page_fields = {**D.common_fields(), **D.page_fields(), **D.ts_field()}
     start_fields = {**D.start_fields(), **D.ts_field()}
+    return parsed.select(
+        "*",
+        *[e.alias(PAGE_PREFIX + k) for k, e in page_fields.items()],
+        *[e.alias(START_PREFIX + k) for k, e in start_fields.items()],
+    )
+
+
+def message_array(topics: Topics = Topics()) -> Column:
+    """All messages a record of :func:`with_message_fields` yields, as one array column."""
+    page_fields = {
+        k: F.col(PAGE_PREFIX + k) for k in {**D.common_fields(), **D.page_fields(), **D.ts_field()}
+    }
+    start_fields = {k: F.col(START_PREFIX + k) for k in {**D.start_fields(), **D.ts_field()}}
     empty = F.array().cast(MESSAGE_TYPE)
 
     def msg(topic: str, value: Column) -> Column:
@@ -92,4 +113,4 @@ def message_array(topics: Topics = Topics()) -> Column:
 
 def split_log(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
     """Keyless messages of every log, routed in one pass."""
-    return parsed.select(F.inline(message_array(topics)))
+    return with_message_fields(parsed).select(F.inline(message_array(topics)))

@@ -33,7 +33,7 @@ from logfan.functions.schemas import (
 )
 from logfan.operators import offsets as O
 from logfan.operators.parse import STATUS, fail_on_reject, is_reject, parse_envelopes
-from logfan.operators.routing import MESSAGE_TYPE, Topics, message_array
+from logfan.operators.routing import MESSAGE_TYPE, Topics, message_array, with_message_fields
 from logfan.sinks.ledger import Ledger
 from logfan.sinks.topics import (
     read_keyed_topic_table,
@@ -71,7 +71,7 @@ def fan_out(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
         is_reject(), F.array(F.struct(F.lit(QUARANTINE).alias("topic"), raw_json.alias("value")))
     )
     everything = F.concat(message_array(topics), F.coalesce(reject.cast(MESSAGE_TYPE), F.array().cast(MESSAGE_TYPE)))
-    return parsed.select(F.inline(everything))
+    return with_message_fields(parsed).select(F.inline(everything))
 
 
 def _decode(spark: SparkSession, out: SplitOutput, topic: str, columns: list[tuple[str, str]]) -> DataFrame:
