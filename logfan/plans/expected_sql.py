@@ -1,4 +1,4 @@
-"""Registry of the DuckDB reference statements kept beside their queries."""
+"""Registry of the DuckDB statements of expected results kept beside their queries."""
 
 from logfan.plans import progress_queries as P
 

@@ -1,10 +1,10 @@
-"""Progress and raw-topic queries against their DuckDB reference statements."""
+"""Progress and raw-topic queries against their DuckDB statements of expected results."""
 
 import duckdb
 import pytest
 
 from logfan.plans import progress_queries as P
-from logfan.plans.reference_sql import ALL
+from logfan.plans.expected_sql import ALL
 
 TABLES = ("ods_base_log", "offset_ledger", "batch_extents")
 
@@ -45,7 +45,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, scale):
+def test_query_matches_expected_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}" if scale != "odd" else _odd_dir(data_root)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = _rows(r for r in QUERIES[name](spark, data_dir).collect())
