@@ -87,6 +87,13 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(raw + (ends - starts).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def span_hash_without(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges ``[starts, ends)`` without the value at ``at``, equal to those of such content."""
+    inverse = _powers(_INVERSE, len(sums) + 1)
+    raw = (sums[at] - sums[starts]) * inverse[starts] + (sums[ends] - sums[at + 1]) * inverse[starts + 1]
+    return mix(raw + (ends - starts - 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
 def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and for each document bound the index of its first word.
 
@@ -103,6 +110,19 @@ def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
 
 
+def lines(data: np.ndarray, bounds: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends (without the line feed) and documents of all lines that have a word."""
+    filled = bounds[:-1][np.diff(bounds) > 0]
+    starts = np.unique(np.r_[filled, np.flatnonzero(data == 0x0A) + 1])
+    starts = starts[starts < len(data)]
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    ends = np.minimum(np.r_[starts[1:], len(data)], bounds[owner + 1])
+    ends = ends - (data[ends - 1] == 0x0A) if len(ends) else ends
+    inked = np.r_[0, np.cumsum(~space)]
+    some = inked[ends] > inked[starts]
+    return starts[some], ends[some], owner[some]
+
+
 def ranges(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers ``first, first + 1, ...`` (``count`` each), and which range each came from."""
     owner = np.repeat(np.arange(len(counts)), counts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfan.llm import substring_dedup, suffix_dedup
+from logfan.llm import decontaminate, language_id, quality, simhash, substring_dedup, suffix_dedup
 from logfan.sources.tables import table_path
 
 
@@ -27,3 +27,34 @@ def repeated_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words or more that occurred earlier."""
     found = substring_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and group of near-duplicates."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of each document and whether it is good enough to train on."""
+    return quality.measure_quality(_table(spark, data_dir, "documents"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them, chosen by id, is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.train(documents.where(~held_out))
+    return language_id.predict(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    found = decontaminate.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
+        "contaminated",
+    )

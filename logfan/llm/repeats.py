@@ -349,5 +349,5 @@ def kept_values(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     """Which positions of a block's documents no span covers."""
     starts, ends = rows.column("starts"), rows.column("ends")
     lengths = starts.value_lengths().fill_null(0).to_numpy()
-    base = np.repeat(bounds[:-1], lengths)
-    return ~covered(int(bounds[-1]), base + starts.flatten().to_numpy(), base + ends.flatten().to_numpy())
+    base, limit = np.repeat(bounds[:-1], lengths), np.repeat(bounds[1:], lengths)
+    return ~covered(int(bounds[-1]), base + starts.flatten().to_numpy(), np.minimum(limit, base + ends.flatten().to_numpy()))
