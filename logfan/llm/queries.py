@@ -6,10 +6,21 @@ for some queries, ``benchmark.parquet`` or ``conversations.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfan.llm import decontaminate, language_id, quality, simhash, substring_dedup, suffix_dedup
+from logfan.llm import (
+    chat_format,
+    decontaminate,
+    language_id,
+    line_dedup,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from logfan.sources.tables import table_path
 
 
@@ -58,3 +69,50 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back, and digest turns and learned text."""
+    read = chat_format.read_turns(chat_format.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        digest(turns).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        digest(F.col("learned")).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, by fixed patterns and by randomness."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, secrets.KINDS))
+    fixed = F.filter("spans", lambda s: s["kind"] != secrets.KINDS.index(secrets.RANDOM))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, secrets.KINDS),
+        F.sha2(F.encode(listed(fixed), "UTF-8"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus."""
+    found = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("rest.doc_id", "n_lines", "n_removed", "text")
+
+
+def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn so that rare sources, languages and topics weigh more than they do in the corpus."""
+    found = mixing.mix_documents(_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "expected", "copies")
