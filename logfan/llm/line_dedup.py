@@ -39,6 +39,7 @@ from logfan.llm.buffers import (
     words,
 )
 from logfan.llm.repeats import NO_ID, kept_values, with_spans
+from logfan.sources.work import checkpoint_frame
 
 MIN_WORDS = 8
 _LINE_DDL = "doc long, tag int, start int, end int, whole long, ends_of array<long>"
@@ -162,7 +163,9 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     )
     place = F.struct("doc", "start")
     found = texts.select("doc", "tag", "text").mapInArrow(_find_lines(min_words), _LINE_DDL)
-    first = found.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "tag", "end", "ends_of")).alias("first"))
+    first = checkpoint_frame(
+        found.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "tag", "end", "ends_of")).alias("first"))
+    )
     copies = (
         found.select("doc", "tag", "start", "end", "whole")
         .join(first.where("n > 1").select("whole", F.struct("first.doc", "first.start").alias("first")), "whole")

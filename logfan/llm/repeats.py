@@ -13,12 +13,12 @@ mostly share one.  One row per anchor therefore stands for a run of windows:
 1. Runs whose ``shared`` content occurs once hold no repeated window.  They go.
 2. Runs that are equal as a whole repeat each other in every window.
 3. Of the different runs with the same shared content one piece each is compared
-   window by window.  Pieces are range-partitioned by their leading content (Spark
-   samples the splitters), and each bucket is compared locally.  Pieces of one
-   content that a bucket boundary cuts, also those of a content too frequent for one
-   bucket, are compared across buckets by a grouping on the windows themselves.
+   window by window.  Pieces are range-partitioned by their shared content (Spark
+   samples the splitters), and each bucket is compared locally.  A content with more
+   than ``group_pieces`` different pieces is cut into several groups; what repeats across
+   their boundaries is found by a grouping on the windows themselves.
 
-So no task holds more than a bucket, whatever the number of copies.
+So the size of what a task compares at once is bounded, whatever the number of copies.
 """
 
 from __future__ import annotations
@@ -42,11 +42,15 @@ from logfan.llm.buffers import (
     span_hash,
     words,
 )
+from logfan.sources.work import checkpoint_frame
 
 NO_ID = -(1 << 63)
 _POSITION = np.uint64((1 << 31) - 1)
 _RUN_DDL = "doc long, tag int, start int, count int, shared long, whole long"
-_PIECE_DDL = "doc long, tag int, start int, count int, shared long, piece binary"
+_PIECE_DDL = "doc long, tag int, start int, count int, shared long, part int, piece binary"
+GROUP_PIECES = 8192
+#: Marks a group that holds all pieces of its content.
+ALL = -1
 
 
 class Unit(NamedTuple):
@@ -159,63 +163,34 @@ def _cut_pieces(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 np.cumsum(lengths, out=offsets[1:])
                 piece = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(body)])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc").take(of), rows.column("tag").take(of), runs.field(0), runs.field(1), runs.field(2), piece],
-                    ["doc", "tag", "start", "count", "shared", "piece"],
+                    [rows.column("doc").take(of), rows.column("tag").take(of), *(runs.field(k) for k in range(4)), piece],
+                    ["doc", "tag", "start", "count", "shared", "part", "piece"],
                 )
 
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Rows sorted by ``shared`` in blocks of whole groups, and whether a boundary may cut the block's groups.
-
-    The first and the last group of a bucket may go on in the neighbouring one, and a
-    group larger than a block comes in several parts: these are marked as cut.
-    """
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted pieces in blocks of whole groups, without further copies of a piece (of rows equal in id and text)."""
     held: list[pa.RecordBatch] = []
-    cut_group: int | None = None
-    seen = False
 
-    def joined() -> pa.RecordBatch:
-        """Without a piece's further copies, which come from rows equal in id and text."""
+    def joined() -> tuple[pa.RecordBatch, np.ndarray]:
         rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        new = np.zeros(rows.num_rows, bool)
-        new[0] = True
-        for name in ("shared", "doc", "start", "tag"):
-            column = rows.column(name).to_numpy()
-            new[1:] |= column[1:] != column[:-1]
-        return rows if new.all() else rows.filter(pa.array(new))
+        changes = {c: np.r_[True, np.diff(rows.column(c).to_numpy()) != 0] for c in ("shared", "part", "doc", "start", "tag")}
+        new = np.logical_or.reduce(list(changes.values()))
+        return rows.filter(pa.array(new)), np.flatnonzero((changes["shared"] | changes["part"])[new])
 
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.nbytes for b in held) < block_bytes:
-            continue
-        rows = joined()
-        keys = rows.column("shared").to_numpy()
-        if not seen:
-            cut_group, seen = int(keys[0]), True
-        head = int(np.searchsorted(keys, cut_group, "right")) if cut_group == keys[0] else 0
-        tail = int(np.searchsorted(keys, keys[-1], "left"))
-        if head:
-            yield rows.slice(0, head), True
-        if tail > head:
-            yield rows.slice(head, tail - head), False
-        rest = rows.slice(max(head, tail))
-        if rest.nbytes >= block_bytes:
-            cut_group = int(keys[-1])
-            yield rest, True
-            rest = rest.slice(0, 0)
-        held = [rest] if rest.num_rows else []
+        if sum(b.nbytes for b in held) >= 4 * BLOCK_BYTES:
+            rows, firsts = joined()
+            if firsts[-1]:
+                yield rows.slice(0, firsts[-1])
+            held = [rows.slice(firsts[-1])]
     if held:
-        rows = joined()
-        keys = rows.column("shared").to_numpy()
-        head = int(np.searchsorted(keys, keys[0] if not seen else cut_group, "right")) if not seen or cut_group == keys[0] else 0
-        tail = max(head, int(np.searchsorted(keys, keys[-1], "left")))
-        for first, last, cut in ((0, head, True), (head, tail, False), (tail, len(keys), True)):
-            if last > first:
-                yield rows.slice(first, last - first), cut
+        yield joined()[0]
 
 
 def _unpack(rows: pa.RecordBatch, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -229,18 +204,17 @@ def _unpack(rows: pa.RecordBatch, unit: Unit) -> tuple[np.ndarray, np.ndarray, n
     return values, at, piece, at - starts[piece]
 
 
-#: Marks the repeated windows of whole groups: (shared, values, window positions, piece of each window) -> mask.
+#: Marks the repeated windows of whole groups: (group of each piece, values, end of each piece, window positions, piece of each window, length) -> mask.
 Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 
-def _match_inside(unit: Unit, matcher: Matcher, block_bytes: int):
+def _match_inside(unit: Unit, matcher: Matcher):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cut in _groups(batches, block_bytes):
-            if cut:
-                continue
+        for rows in _groups(batches):
             values, at, piece, offset = _unpack(rows, unit)
             ends = np.cumsum(rows.column("count").to_numpy().astype(np.int64) + unit.length - 1)
-            hit = matcher(rows.column("shared").to_numpy(), values, ends, at, piece, unit.length)
+            group = rows.column("shared").to_numpy() + rows.column("part").to_numpy()
+            hit = matcher(group, values, ends, at, piece, unit.length)
             piece, offset = piece[hit], offset[hit]
             if not len(piece):
                 continue
@@ -261,11 +235,9 @@ def _match_inside(unit: Unit, matcher: Matcher, block_bytes: int):
     return run
 
 
-def _boundary_windows(unit: Unit, block_bytes: int):
+def _cut_group_windows(unit: Unit):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cut in _groups(batches, block_bytes):
-            if not cut:
-                continue
+        for rows in _groups(batches):
             values, at, piece, offset = _unpack(rows, unit)
             of = pa.array(piece)
             start = rows.column("start").take(of)
@@ -285,7 +257,7 @@ def _boundary_windows(unit: Unit, block_bytes: int):
 
 
 def repeated_spans(
-    documents: DataFrame, unit: Unit, keep_first: bool, matcher: Matcher, block_bytes: int = 4 * BLOCK_BYTES
+    documents: DataFrame, unit: Unit, keep_first: bool, matcher: Matcher, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Ranges covered by repeated windows, as ``doc, tag, start, end`` in units of ``unit``.
 
@@ -296,7 +268,7 @@ def repeated_spans(
     runs = documents.select("doc", "tag", "text").mapInArrow(_find_runs(unit), _RUN_DDL)
     place = F.struct("doc", "start")
     again = runs.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
-    runs = runs.join(again, "shared")
+    runs = checkpoint_frame(runs.join(again, "shared"))
     alike = runs.groupBy("shared", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "tag", "count")).alias("first")
     )
@@ -311,22 +283,24 @@ def repeated_spans(
     )
 
     # Only contents that occur in different surroundings need a look at single windows.
-    several = alike.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    several = alike.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
+    part = F.pmod(F.xxhash64("first.doc", "first.start"), F.ceil(F.col("n") / group_pieces)).cast("int")
+    part = F.when(F.col("n") <= group_pieces, ALL).otherwise(part)
     listed = (
         alike.join(several, "shared")
         .groupBy(F.col("first.doc").alias("doc"), F.col("first.tag").alias("tag"))
-        .agg(F.collect_list(F.struct("first.start", "first.count", "shared")).alias("runs"))
+        .agg(F.collect_list(F.struct("first.start", "first.count", "shared", part.alias("part"))).alias("runs"))
     )
     pieces = (
         documents.join(listed, ["doc", "tag"], "left")
         .select("doc", "tag", "text", "runs")
         .mapInArrow(_cut_pieces(unit), _PIECE_DDL)
-        .repartitionByRange("shared", "doc", "start")
-        .sortWithinPartitions("shared", "doc", "start", "tag")
+        .repartitionByRange("shared", "part")
+        .sortWithinPartitions("shared", "part", "doc", "start", "tag")
     )
-    inside = pieces.mapInArrow(_match_inside(unit, matcher, block_bytes), "doc long, tag int, start int, end int")
-    cut = pieces.mapInArrow(
-        _boundary_windows(unit, block_bytes), "doc long, tag int, run int, start int, shared long, window long"
+    inside = pieces.mapInArrow(_match_inside(unit, matcher), "doc long, tag int, start int, end int")
+    cut = pieces.where(F.col("part") != ALL).mapInArrow(
+        _cut_group_windows(unit), "doc long, tag int, run int, start int, shared long, window long"
     )
     counted = cut.groupBy("shared", "window").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     across = (

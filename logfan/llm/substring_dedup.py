@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfan.llm.buffers import BLOCK_BYTES, IS_SPACE, blocks, covered, words
-from logfan.llm.repeats import NO_ID, Unit, kept_values, keyed, repeated_spans, with_spans
+from logfan.llm.buffers import IS_SPACE, blocks, covered, words
+from logfan.llm.repeats import GROUP_PIECES, NO_ID, Unit, kept_values, keyed, repeated_spans, with_spans
 
 
 class SuffixAutomaton:
@@ -58,14 +58,14 @@ class SuffixAutomaton:
         return length[target]
 
 
-def seen_windows(shared: np.ndarray, values: np.ndarray, ends: np.ndarray, at: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
+def seen_windows(group: np.ndarray, values: np.ndarray, ends: np.ndarray, at: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
     """Which windows occurred in an earlier piece of their group, or before in the same piece."""
     tokens = values.tolist()
     matched = np.zeros(len(tokens), np.int64)
-    automaton, group, begin = SuffixAutomaton(), None, 0
-    for k, (key, end) in enumerate(zip(shared.tolist(), ends.tolist(), strict=True)):
-        if key != group:
-            automaton, group = SuffixAutomaton(), key
+    automaton, current, begin = SuffixAutomaton(), None, 0
+    for k, (key, end) in enumerate(zip(group.tolist(), ends.tolist(), strict=True)):
+        if key != current:
+            automaton, current = SuffixAutomaton(), key
         else:
             automaton.extend(-k - 1)  # no other token is negative, so no match crosses pieces
         matched[begin:end] = [automaton.extend(token) for token in tokens[begin:end]]
@@ -94,7 +94,7 @@ def _drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def drop_repeated_passages(documents: DataFrame, length: int = 20, block_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, length: int = 20, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts earlier.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  Returns one row per
@@ -105,7 +105,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = 20, block_bytes:
     earlier copy of the other.
     """
     texts = keyed(documents)
-    spans = repeated_spans(texts, Unit(by_word=True, length=length), True, seen_windows, block_bytes)
+    spans = repeated_spans(texts, Unit(by_word=True, length=length), True, seen_windows, group_pieces)
     return (
         with_spans(texts, spans)
         .select("doc", "text", "starts", "ends")

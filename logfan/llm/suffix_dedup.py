@@ -16,18 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfan.llm.buffers import BLOCK_BYTES, blocks, mix, prefix_sums, span_hash
-from logfan.llm.repeats import NO_ID, Unit, kept_values, keyed, repeated_spans, with_spans
+from logfan.llm.buffers import blocks, mix, prefix_sums, span_hash
+from logfan.llm.repeats import GROUP_PIECES, NO_ID, Unit, kept_values, keyed, repeated_spans, with_spans
 
 SORT_TOKENS = 4
 
 
-def tied_suffixes(shared: np.ndarray, values: np.ndarray, ends: np.ndarray, at: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
+def tied_suffixes(group: np.ndarray, values: np.ndarray, ends: np.ndarray, at: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
     """Which suffixes share their first ``length`` values with another one of their group."""
     sums = prefix_sums(values)
     cuts = np.linspace(0, length, min(SORT_TOKENS, length) + 1).astype(np.int64)
-    live, run = np.arange(len(at)), shared[piece].view(np.uint64)
+    live, run = np.arange(len(at)), group[piece].view(np.uint64)
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if not len(live):
+            break
         key = mix(run * np.uint64(0x9E3779B97F4A7C15) + span_hash(sums, at[live] + a, at[live] + b))
         order = np.argsort(key)
         key = key[order]
@@ -60,7 +62,7 @@ def _drop_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def drop_repeated_bytes(documents: DataFrame, length: int = 400, block_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
+def drop_repeated_bytes(documents: DataFrame, length: int = 400, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  Returns one row per
@@ -71,7 +73,7 @@ def drop_repeated_bytes(documents: DataFrame, length: int = 400, block_bytes: in
     kept as the original), and a repeated row counts as another copy.
     """
     texts = keyed(documents)
-    spans = repeated_spans(texts, Unit(by_word=False, length=length), False, tied_suffixes, block_bytes)
+    spans = repeated_spans(texts, Unit(by_word=False, length=length), False, tied_suffixes, group_pieces)
     return (
         with_spans(texts, spans)
         .select("doc", "text", "starts", "ends")

@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from logfan.llm.substring_dedup import SuffixAutomaton, drop_repeated_passages
-from logfan.llm.suffix_dedup import drop_repeated_bytes
+from logfan.llm.suffix_dedup import drop_repeated_bytes, tied_suffixes
 
 DDL = "doc_id long, text string, start int, doc string"
 
@@ -65,19 +66,19 @@ def brute_words(rows, length):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4 << 20])
-def test_bytes_against_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("group_pieces", [2, 8192])
+def test_bytes_against_brute_force(spark, group_pieces):
     rows = corpus(1)
     for length in (40, 100):
-        found = drop_repeated_bytes(spark.createDataFrame(rows, DDL), length, block_bytes).collect()
+        found = drop_repeated_bytes(spark.createDataFrame(rows, DDL), length, group_pieces).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_bytes(rows, length)
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4 << 20])
-def test_passages_against_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("group_pieces", [2, 8192])
+def test_passages_against_brute_force(spark, group_pieces):
     rows = corpus(2)
     for length in (4, 20):
-        found = drop_repeated_passages(spark.createDataFrame(rows, DDL), length, block_bytes).collect()
+        found = drop_repeated_passages(spark.createDataFrame(rows, DDL), length, group_pieces).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == brute_words(rows, length)
 
 
@@ -102,3 +103,8 @@ def test_rows_equal_in_id_and_text(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], DDL)
     assert drop_repeated_bytes(df).count() == 0 and drop_repeated_passages(df).count() == 0
+
+
+def test_a_bucket_without_ties():
+    one = np.array([1])
+    assert not tied_suffixes(one, np.arange(50, dtype=np.uint8), np.array([50]), np.arange(3), np.zeros(3, int), 40).any()
