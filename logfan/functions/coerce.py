@@ -50,15 +50,29 @@ MS_PER_DAY = 86_400_000
 MS_PER = {"day": MS_PER_DAY, "hour": 3_600_000, "minute": 60_000}
 
 
+#: Epoch milliseconds of 0001-01-01 and of the last one of 9999-12-31.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _in_range(ts_ms: Column) -> Column:
+    """Epoch milliseconds, or null where no timestamp can hold them (a clock in nanoseconds, say)."""
+    return F.when(ts_ms.between(FIRST_MS, LAST_MS), ts_ms)
+
+
+def utc_timestamp(ts_ms: Column) -> Column:
+    """The time of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_range(ts_ms))
+
+
 def utc_day(ts_ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_in_range(ts_ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_trunc(unit: str, ts_ms: Column) -> Column:
-    """Epoch milliseconds truncated to a UTC `unit` ('hour', 'minute') as a timestamp."""
+    """Epoch milliseconds truncated to a UTC `unit` ('hour', 'minute') as a timestamp; null outside the years 1 to 9999."""
     step = F.lit(MS_PER[unit])
-    return F.timestamp_millis(ts_ms - F.pmod(ts_ms, step))
+    return utc_timestamp(ts_ms - F.pmod(ts_ms, step))
 
 
 def epoch_ms(ts: Column) -> Column:

@@ -43,6 +43,7 @@ from logfan.functions.schemas import (
 
 ENV = "env"
 STATUS = "status"
+ONE_OBJECT, ERR_OBJECT = "_one_object", "_err_object"
 
 # Number members of a start object that the split reads.
 START_NUMBER_KEYS = ("loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
@@ -62,13 +63,20 @@ def has_start() -> Column:
     return F.coalesce(F.size(env("start")) > 0, F.lit(False))
 
 
-def _err_is_object() -> Column:
-    return F.coalesce(F.startswith(env("err"), F.lit("{")), F.lit(False))
+def is_one_object(value: Column) -> Column:
+    """Nothing but white space stands around the first JSON object.
 
+    The parser stops after one object, so the text is read once more as the only element
+    of an array; no members are kept.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_none:string>>", JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 1) & F.regexp_like(value, F.lit(r"\}\s*$")), F.lit(False))
 
-def _err_is_other_text() -> Column:
-    err = env("err")
-    return err.isNotNull() & (err != F.lit("")) & ~F.startswith(err, F.lit("{"))
+
+def _err_is_object(envelope: Column, value: Column) -> Column:
+    """Objects and texts both arrive as text; only a text that looks like an object needs a second look."""
+    again = F.from_json(value, "err map<string,string>", JSON_OPTIONS)["err"].isNotNull()
+    return F.when(F.startswith(envelope["err"], F.lit("{")), again).otherwise(F.lit(False))
 
 
 def _has_null_element() -> Column:
@@ -102,8 +110,9 @@ def _has_bad_number() -> Column:
 def status_expr() -> Column:
     return (
         F.when(F.col(ENV).isNull(), F.lit(MALFORMED))
-        .when(_err_is_object(), F.lit(ERROR))
-        .when(env(CORRUPT_COLUMN).isNotNull() | _err_is_other_text(), F.lit(MALFORMED))
+        .when(~F.col(ONE_OBJECT), F.lit(MALFORMED))
+        .when(F.col(ERR_OBJECT), F.lit(ERROR))
+        .when(env(CORRUPT_COLUMN).isNotNull() | (env("err") != F.lit("")), F.lit(MALFORMED))
         .when(env("common").isNull(), F.lit(MISSING_COMMON))
         .when(has_page() & _has_null_element(), F.lit(NULL_ELEMENT))
         .when(_has_bad_number(), F.lit(BAD_NUMBER))
@@ -113,11 +122,10 @@ def status_expr() -> Column:
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:
     """Raw records plus ``env`` (parsed log) and ``status``; one row per input row."""
-    parsed = raw.select(
-        "*",
-        F.explode(F.array(F.from_json(F.col("value"), ENVELOPE_DDL, JSON_OPTIONS))).alias(ENV),
-    )
-    return parsed.withColumn(STATUS, status_expr())
+    value = F.col("value")
+    parsed = raw.select("*", F.explode(F.array(F.from_json(value, ENVELOPE_DDL, JSON_OPTIONS))).alias(ENV))
+    checks = F.struct(is_one_object(value).alias(ONE_OBJECT), _err_is_object(F.col(ENV), value).alias(ERR_OBJECT))
+    return parsed.select("*", F.inline(F.array(checks))).withColumn(STATUS, status_expr()).drop(ONE_OBJECT, ERR_OBJECT)
 
 
 def is_valid() -> Column:

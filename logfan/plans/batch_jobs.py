@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from logfan.functions.schemas import (
     ddl,
     names,
 )
+from logfan.operators import details as D
 from logfan.operators import offsets as O
 from logfan.operators.parse import STATUS, fail_on_reject, is_reject, parse_envelopes
 from logfan.operators.routing import MESSAGE_TYPE, Topics, message_array, with_message_fields
@@ -342,32 +344,30 @@ def merge_profiles(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+MERGED_DDL = "topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, version INT"
+
+
 class DeviceDimension:
-    """A persistent device table, rewritten as a new version per merged batch.
+    """A persistent device table, rewritten as a new version for each merged batch.
 
-    Versions live in ``<root>/v=<n>``; the merged batch ids are kept in
-    ``<root>/merged`` so a batch merged before is skipped and a rerun adds nothing.
+    Versions live in ``<root>/v=<n>``.  ``<root>/merged`` lists the offset ranges merged so
+    far, so a record counts once, whenever it arrives and however batches are cut.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _read(self, path: str, ddl_text: str) -> DataFrame | None:
-        from pyspark.errors import AnalysisException
-
+    def merged(self) -> DataFrame:
         try:
-            df = self.spark.read.schema(ddl_text).parquet(path)
-            df.schema
-            return df
+            found = self.spark.read.schema(MERGED_DDL).parquet(f"{self.root}/merged")
+            found.schema  # resolve the path now
+            return found
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], MERGED_DDL)
 
     def version(self) -> int:
-        merged = self._read(f"{self.root}/merged", "batch STRING, version INT")
-        if merged is None:
-            return 0
-        return merged.agg(F.max("version")).first()[0] or 0
+        return self.merged().agg(F.max("version")).first()[0] or 0
 
     def table(self) -> DataFrame:
         v = self.version()
@@ -375,37 +375,35 @@ class DeviceDimension:
             return self.spark.createDataFrame([], PROFILE_DDL)
         return self.spark.read.schema(PROFILE_DDL).parquet(f"{self.root}/v={v}")
 
-    def merged_batches(self) -> set[str]:
-        merged = self._read(f"{self.root}/merged", "batch STRING, version INT")
-        if merged is None:
-            return set()
-        return {r["batch"] for r in merged.select("batch").distinct().collect()}
-
-    def merge(self, batch_id: str, pages: DataFrame) -> bool:
-        """Merge one batch of page views; returns False when it was merged before."""
-        if batch_id in self.merged_batches():
-            return False
-        v = self.version() + 1
-        merge_profiles(self.table(), profile_of(pages)).write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        self.spark.createDataFrame([(batch_id, v)], "batch STRING, version INT").write.mode("append").parquet(
-            f"{self.root}/merged"
+    def merge(self, raw: DataFrame) -> bool:
+        """Merge the raw log records that lie in no merged offset range; False if there are none.
+
+        A batch holds all records between its first and last offset of a partition, with
+        their repeats, as a reader of the topic gets them.
+        """
+        done = self.merged().select("topic", "partition", "from_offset", "until_offset").alias("done")
+        inside = (
+            (F.col("raw.topic") == F.col("done.topic"))
+            & (F.col("raw.partition") == F.col("done.partition"))
+            & (F.col("raw.offset") >= F.col("done.from_offset"))
+            & (F.col("raw.offset") < F.col("done.until_offset"))
         )
+        new = raw.alias("raw").join(done, inside, "left_anti")
+        version = self.version() + 1
+        ranges = O.batch_offset_ranges(new).select(
+            "topic", "partition", "from_offset", "until_offset", F.lit(version).alias("version")
+        )
+        ranges = self.spark.createDataFrame(ranges.collect(), MERGED_DDL)  # one row per partition
+        if ranges.isEmpty():
+            return False
+        pages = D.page_log(parse_envelopes(new))
+        merge_profiles(self.table(), profile_of(pages)).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        ranges.write.mode("append").parquet(f"{self.root}/merged")
         return True
 
 
 def device_profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the device dimension by merging the page views of each broker day as one batch,
-    then merge the first day again to show that a rerun adds nothing."""
-    from logfan.functions.coerce import ts_utc_day
-    from logfan.operators import details as D
-
-    dim = DeviceDimension(spark, output_dir or new_run_dir(spark, "device_dimension"))
-    raw = topic_source(spark, data_dir)
-    # One row per broker day: a handful of dates reach the driver, never records.
-    days = sorted(r["d"] for r in raw.select(ts_utc_day(F.col("broker_ts")).alias("d")).distinct().collect())
-    batches = [f"{d} 00:00:00" for d in days]
-    for start in batches + batches[:1]:
-        end = f"{datetime.fromisoformat(start).date() + timedelta(days=1)} 00:00:00"
-        pages = D.page_log(parse_envelopes(broker_window(raw, start, end)))
-        dim.merge(f"broker_day={start[:10]}", pages.select("mid", "ts", "version_code", "brand"))
-    return dim.table()
+    """Bring the device dimension up to date with all records of the log topic not merged before."""
+    dimension = DeviceDimension(spark, output_dir or new_run_dir(spark, "device_dimension"))
+    dimension.merge(topic_source(spark, data_dir))
+    return dimension.table()

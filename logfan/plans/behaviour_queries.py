@@ -472,31 +472,52 @@ def crash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_spike_detection(
-    spark: SparkSession, data_dir: str, min_errors: int = 5, deviations: float = 3.0
+    spark: SparkSession, data_dir: str, min_errors: int = 5, deviations: float = 5.0
 ) -> DataFrame:
     """Arrival hours in which an app version sends far more error logs than usual.
 
-    The normal level of a version is the mean and standard deviation of its
-    hourly error counts over the hours in which it sent any; an hour is flagged
-    when its count exceeds mean + ``deviations`` * stddev and ``min_errors``.
+    The normal level of a version is the median of its hourly error counts, and its usual
+    spread their median distance from it, so a spike barely moves either.  Hours without
+    errors count as zero, from the first to the last hour with any error.  An hour is
+    flagged when it has ``min_errors`` or more and lies over ``deviations`` spreads
+    (one error at least) above the median.  Returns the hours with errors.
     """
     hourly = (
         _errors(spark, data_dir)
         .groupBy("version_code", ts_utc_trunc("hour", F.col("broker_ts")).alias("hour"))
         .agg(_count().alias("errors"))
     )
-    level = hourly.groupBy("version_code").agg(
-        F.avg("errors").alias("mean_errors"),
-        F.coalesce(F.stddev_samp("errors"), F.lit(0.0)).alias("stddev_errors"),
-        F.count(F.lit(1)).alias("hours"),
-    )
-    threshold = F.col("mean_errors") + F.lit(deviations) * F.col("stddev_errors")
-    return hourly.join(level, ["version_code"], "left").select(
+    seconds = F.unix_timestamp(F.max("hour")) - F.unix_timestamp(F.min("hour"))
+    n_hours = hourly.agg((seconds / 3600 + 1).cast("long").alias("n_hours"))  # one row
+    versions = hourly.groupBy("version_code").agg(F.count("*").alias("hours_with_errors"))
+    # The counts of a version with its empty hours, as (errors, how many hours).
+    levels = hourly.groupBy("version_code", "errors").agg(F.count("*").alias("hours"))
+    empty = versions.join(F.broadcast(n_hours)).select(
+        "version_code", F.lit(0).cast("long").alias("errors"), (F.col("n_hours") - F.col("hours_with_errors")).alias("hours")
+    )
+    levels = levels.unionByName(empty.where("hours > 0"))
+    medians = levels.groupBy("version_code").agg(F.expr("percentile(errors, 0.5, hours)").alias("median_errors"))
+    spread = (
+        levels.join(medians.withColumnRenamed("version_code", "_v"), F.col("version_code").eqNullSafe(F.col("_v")))
+        .groupBy("version_code", "median_errors")
+        .agg(F.expr("percentile(abs(errors - median_errors), 0.5, hours)").alias("median_distance"))
+        .withColumnRenamed("version_code", "_v")
+    )
+    threshold = F.col("median_errors") + deviations * F.greatest(F.lit(1.0), F.col("median_distance"))
+    return hourly.join(spread, F.col("version_code").eqNullSafe(F.col("_v"))).select(
         "version_code",
         "hour",
         "errors",
-        "mean_errors",
-        "stddev_errors",
+        "median_errors",
+        "median_distance",
         threshold.alias("threshold"),
         ((F.col("errors") > threshold) & (F.col("errors") >= min_errors)).alias("is_spike"),
     )
+
+
+def log_volume_by_source_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and devices per day and page source, to see which entries bring traffic."""
+    pages = D.page_log(parsed_log(spark, data_dir))
+    return pages.groupBy(utc_day(F.col("ts")).alias("day"), "source_type").agg(
+        _count().alias("page_views"), F.count_distinct("mid").alias("devices")
+    )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfan.functions.coerce import long_or_zero, ts_utc_day, ts_utc_trunc
-from logfan.functions.schemas import LOG_GROUP, LOG_TOPIC
+from logfan.functions.schemas import JSON_OPTIONS, LOG_GROUP, LOG_TOPIC
 from logfan.operators import offsets as O
-from logfan.operators.parse import ENV, STATUS, env, is_error, is_valid, parse_envelopes
+from logfan.operators.parse import ENV, STATUS, env, is_error, is_one_object, is_valid, parse_envelopes
+from logfan.sinks.topics import start_position
 from logfan.sources.tables import read_extents, read_ledger, read_raw, topic_source
 
 
@@ -30,6 +31,28 @@ def starting_offsets(
     return O.starting_offsets(read_raw(spark, data_dir), read_ledger(spark, data_dir), topic, group_id)
 
 
+def broker_stream_source(
+    spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC, group_id: str = LOG_GROUP
+) -> DataFrame:
+    """Where a broker's stream reader has to start to go on after a group's last commit.
+
+    The position goes to ``logfan.sinks.topics.stream_kafka``, which opens the topic there.
+    """
+    position = start_position(starting_offsets(spark, data_dir, topic, group_id))
+    return position.select("topic", F.lit(group_id).alias("group_id"), "start_position")
+
+
+def db_change_events_summary(spark: SparkSession, data_dir: str, topic: str = "ODS_BASE_DB") -> DataFrame:
+    """Change events per source table and kind of change; unreadable ones count under null."""
+    value = F.col("value")
+    event = F.when(is_one_object(value), F.from_json(value, "`table` string, type string", JSON_OPTIONS))
+    return (
+        topic_source(spark, data_dir, topic)
+        .groupBy(event["table"].alias("source_table"), event["type"].alias("change_type"))
+        .agg(F.count("*").alias("events"))
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.consumer_lag(read_raw(spark, data_dir), read_ledger(spark, data_dir))
 

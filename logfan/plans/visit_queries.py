@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logfan.functions.coerce import utc_day
 from logfan.operators import details as D
+from logfan.operators.components import connected_components
 from logfan.plans.split_queries import parsed_log
 from logfan.sources.work import checkpoint_frame
 
@@ -238,54 +239,44 @@ def display_click_through(spark: SparkSession, data_dir: str, window_ms: int = C
     )
 
 
-def identity_clusters(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and devices linked by shared use, labelled by the smallest device id of their component.
 
-    Min-label propagation over the user-device edges, alternating
-    device -> user -> device, with a pointer-jumping step (a device adopts the
-    label of its label) that shortens long chains.  Each round's labels are
-    checkpointed to the session's checkpoint folder to cut the lineage.
+    Nodes are named by kind and id; ``device`` sorts before ``user``, so the smallest
+    node of a component is its smallest device.
     """
-    edges = (
+    links = (
         _device_pages(spark, data_dir)
         .where(F.col("user_id").isNotNull())
-        .select("user_id", "mid")
+        .select(F.concat(F.lit("device:"), "mid").alias("device"), F.concat(F.lit("user:"), "user_id").alias("user"))
         .distinct()
     )
-    edges = checkpoint_frame(edges)
-    labels = edges.select("mid").distinct().select("mid", F.col("mid").alias("label"))
-    for _ in range(max_rounds):
-        user_min = edges.join(labels, "mid").groupBy("user_id").agg(F.min("label").alias("ulabel"))
-        via_users = edges.join(user_min, "user_id").groupBy("mid").agg(F.min("ulabel").alias("cand"))
-        hop = labels.join(via_users, "mid").select(
-            "mid", F.least("label", "cand").alias("label"), F.col("label").alias("old")
-        )
-        jumped = hop.alias("a").join(
-            hop.select(F.col("mid").alias("lmid"), F.col("label").alias("llabel")),
-            F.col("a.label") == F.col("lmid"),
-            "left",
-        ).select("mid", F.least("label", F.coalesce("llabel", "label")).alias("label"), "old")
-        jumped = checkpoint_frame(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("mid", "label")
-        if changed == 0:
-            break
-    users = edges.join(labels, "mid").groupBy("user_id").agg(F.min("label").alias("cluster_id"))
-    return labels.select(
-        F.lit("device").alias("node_type"), F.col("mid").alias("node_id"), F.col("label").alias("cluster_id")
-    ).unionByName(
-        users.select(F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"), "cluster_id")
+    return connected_components(links).select(
+        F.substring_index("node", ":", 1).alias("node_type"),
+        F.expr("substr(node, instr(node, ':') + 1)").alias("node_id"),
+        F.expr("substr(component, instr(component, ':') + 1)").alias("cluster_id"),
     )
 
 
-def heavy_hitter_items_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of all impressions, from Misra-Gries summaries."""
-    from logfan.operators.sketches import frequent_items
+def heavy_hitter_items_approx(
+    spark: SparkSession, data_dir: str, share: float = 0.01, slack: float = 0.0025, tracked: int = 10_000
+) -> DataFrame:
+    """Products holding about ``share`` of all impressions or more, from one frequent-items sketch.
 
-    items = (
+    The sketch tracks ``tracked`` items, whatever the number of products.  Its counts may be
+    off by a small part of all impressions, so products down to ``share - slack`` are listed.
+    """
+    least = share - slack
+    found = (
         D.page_display_log(parsed_log(spark, data_dir))
         .where((F.col("display_item_type") == "sku_id") & F.col("display_item").isNotNull())
-        .select(F.col("display_item").alias("item"))
+        .agg(
+            F.count("*").alias("all"),
+            F.expr(f"approx_top_k(display_item, {min(tracked, int(2 / least))}, {tracked})").alias("top"),
+        )
+    )
+    return (
+        found.select("all", F.inline("top"))
+        .where(F.col("count") >= least * F.col("all"))
+        .select(F.col("item").alias("display_item"), F.col("count").alias("est_impressions"))
     )
-    found = frequent_items(items, "item", share)
-    return found.select(F.col("item").alias("display_item"), F.col("estimate").alias("est_impressions"))

@@ -21,6 +21,7 @@ class Ledger:
         self.spark = spark
         self.commits_dir = commits_dir
         self.seed = seed
+        self.last_seq: int | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -41,7 +42,9 @@ class Ledger:
 
     def commit(self, ranges: DataFrame, group_id: str, topic: str | None = None) -> int:
         """Append one commit of every range's end offset; an empty batch appends nothing."""
-        seq = next_commit_seq(self.read())
+        if self.last_seq is None:  # one writer, so the table is read only for the first commit
+            self.last_seq = next_commit_seq(self.read()) - 1
+        seq = self.last_seq = self.last_seq + 1
         rows = commit_rows(ranges, group_id, seq, topic)
         rows.write.mode("append").parquet(self.commits_dir)
         return seq

@@ -38,15 +38,16 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def key_partition(key: Column, partitions: int) -> Column:
-    """Partition of a message key: equal keys share one; null keys go to partition 0."""
-    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(partitions)), F.lit(0)).cast("int")
+def key_partition(key: Column, partitions: int, value: Column | None = None) -> Column:
+    """Partition of a message key: equal keys share one; messages without a key spread by ``value``."""
+    spread = F.lit(0) if value is None else F.pmod(F.xxhash64(value), F.lit(partitions))
+    return F.when(key.isNull(), spread).otherwise(F.pmod(F.xxhash64(key), F.lit(partitions))).cast("int")
 
 
 def write_keyed_topic_table(messages: DataFrame, path: str, partitions: int = DEFAULT_KEY_PARTITIONS) -> None:
     """Write ``(topic, key, value)`` messages so that all messages of one key share a partition."""
     (
-        messages.select("key", "value", "topic", key_partition(F.col("key"), partitions).alias("partition"))
+        messages.select("key", "value", "topic", key_partition(F.col("key"), partitions, F.col("value")).alias("partition"))
         .write.mode("overwrite")
         .partitionBy("topic", "partition")
         .parquet(path)
@@ -62,31 +63,47 @@ def read_keyed_topic_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+#: A message counts as sent once all replicas have it, and a retry does not send it twice.
+WRITE_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Send ``(topic, [key], value)`` messages to Kafka with acks=all and idempotence."""
-    (
-        messages.write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("kafka.acks", "all")
-        .option("kafka.enable.idempotence", "true")
-        .save()
-    )
+    """Send ``(topic, [key], value)`` messages to Kafka; returns once all are acknowledged."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, **WRITE_OPTIONS}
+    messages.write.format("kafka").options(**options).save()
 
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """One Kafka topic with the raw topic schema (key and value as text)."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .load()
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            F.col("timestamp").alias("broker_ts"),
-        )
+def start_position(starts: DataFrame) -> DataFrame:
+    """Start offsets as the JSON text that Kafka's reader takes: ``topic, start_position``.
+
+    ``starts`` has ``topic, partition, start_offset``; -2 means the earliest offset.
+    """
+    offset = F.struct(F.col("partition").cast("string"), F.col("start_offset"))
+    by_partition = starts.groupBy("topic").agg(F.map_from_entries(F.array_sort(F.collect_list(offset))).alias("offsets"))
+    return by_partition.select("topic", F.to_json(F.create_map("topic", "offsets")).alias("start_position"))
+
+
+def read_options(bootstrap_servers: str, topic: str, position: str = "earliest") -> dict[str, str]:
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": position}
+
+
+def _as_raw(records: DataFrame) -> DataFrame:
+    """Kafka records with the raw topic schema (key and value as text)."""
+    return records.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("broker_ts"),
     )
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, position: str = "earliest") -> DataFrame:
+    """One Kafka topic as a table."""
+    return _as_raw(spark.read.format("kafka").options(**read_options(bootstrap_servers, topic, position)).load())
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, position: str = "earliest") -> DataFrame:
+    """One Kafka topic as a stream; ``position`` counts only until the stream has a checkpoint."""
+    return _as_raw(spark.readStream.format("kafka").options(**read_options(bootstrap_servers, topic, position)).load())

@@ -30,23 +30,9 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_TABLE))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an input that arrives in fewer partitions than there are cores one
-    partition per core.
-
-    A small table stored as one file is a single input split, so the parse would
-    run in one task.  Large tables arrive in many splits and are left as they are:
-    the check only counts planned splits and adds no shuffle for them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def topic_source(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
     """Records of one topic, compared exactly (case-sensitive); repeats and nulls kept."""
-    return spread(read_raw(spark, data_dir).where(F.col("topic") == F.lit(topic)))
+    return read_raw(spark, data_dir).where(F.col("topic") == F.lit(topic))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +48,16 @@ def _is_local_file(path: str) -> bool:
     return "://" not in path and os.path.isfile(local)
 
 
-def stream_raw(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_raw(spark: SparkSession, data_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """The raw topic table read as a stream of appended files.
 
     A table stored as a folder is streamed as is; a table stored as one file is
     streamed from its folder with a file-name filter, because a streaming file
-    source watches folders.
+    source watches folders.  ``max_bytes_per_trigger`` ("10g") bounds a micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(data_dir, RAW_TABLE)
     if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

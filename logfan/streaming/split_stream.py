@@ -16,13 +16,15 @@ to a processing-time trigger for a continuous job.
 
 from __future__ import annotations
 
-import hashlib
+import json
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfan.functions.coerce import utc_day, utc_trunc
+from logfan.functions.coerce import utc_day, utc_timestamp, utc_trunc
 from logfan.functions.schemas import LOG_GROUP, LOG_TOPIC
 from logfan.operators import details as D
 from logfan.operators import offsets as O
@@ -30,6 +32,7 @@ from logfan.operators.parse import env, is_error, parse_envelopes
 from logfan.operators.routing import Topics
 from logfan.plans.batch_jobs import QUARANTINE, split_to_folder
 from logfan.sinks.ledger import Ledger
+from logfan.sinks.topics import read_topic_table
 from logfan.sources.tables import read_ledger, read_raw, stream_topic
 from logfan.sources.work import new_run_dir
 
@@ -42,22 +45,38 @@ def _start(writer, trigger_seconds: int | None) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
-def _run_key(checkpoint: str) -> str:
-    """A key that is stable for one checkpoint, so batch ids of a new checkpoint
-    (which restart at 0) never overwrite an older run's batches."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query when it first used this checkpoint.
+
+    It names the query's output, so batch ids of a new checkpoint, which restart at 0,
+    never overwrite older batches, not even if the new one lies in the same folder.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 class SplitSink:
     """``foreachBatch`` body of the continuous split."""
 
-    def __init__(self, output_root: str, ledger: Ledger, run_key: str, group_id: str, topics: Topics):
+    def __init__(
+        self,
+        output_root: str,
+        ledger: Ledger,
+        checkpoint: str,
+        group_id: str,
+        topics: Topics,
+        send: Callable[[DataFrame], None] | None = None,
+    ):
+        self.send = send
         self.output_root = output_root
         self.ledger = ledger
-        self.run_key = run_key
+        self.checkpoint = checkpoint
         self.group_id = group_id
         self.topics = topics
 
+    @cached_property
+    def run_key(self) -> str:
+        return _query_id(self.ledger.spark, self.checkpoint)
+
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.output_root}/batches/run={self.run_key}/batch={batch_id}"
 
@@ -65,21 +84,19 @@ class SplitSink:
         return f"{self.output_root}/messages/run={self.run_key}/batch={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            split_to_folder(
-                batch,
-                self.batch_dir(batch_id),
-                self.topics,
-                typed_tables=False,
-                messages_dir=self.messages_dir(batch_id),
-            )
-            ranges = O.batch_offset_ranges(batch)
-            # Written first, committed second: a crash in between replays the
-            # batch into the same folder.  An empty batch commits nothing.
-            self.ledger.commit(ranges, self.group_id, LOG_TOPIC)
-        finally:
-            batch.unpersist()
+        split_to_folder(
+            batch,
+            self.batch_dir(batch_id),
+            self.topics,
+            typed_tables=False,
+            messages_dir=self.messages_dir(batch_id),
+        )
+        if self.send:
+            written = read_topic_table(self.ledger.spark, self.messages_dir(batch_id))
+            self.send(written.where(F.col("topic") != F.lit(QUARANTINE)))
+        # Written first, committed second: a crash in between replays the batch into
+        # the same folder.  An empty batch commits nothing.
+        self.ledger.commit(O.batch_offset_ranges(batch), self.group_id, LOG_TOPIC)
 
 
 def split_stream(
@@ -91,10 +108,16 @@ def split_stream(
     group_id: str = LOG_GROUP,
     topics: Topics = Topics(),
     trigger_seconds: int | None = None,
+    send: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the continuous split of a streaming raw source."""
+    """Start the continuous split of a streaming raw source.
+
+    ``send`` gets each batch's messages before its offsets are committed, for example to
+    pass them to a broker with ``write_kafka``; if it fails, so does the batch, and a restart
+    sends the batch again.
+    """
     checkpoint = checkpoint or f"{output_root}/checkpoint"
-    sink = SplitSink(output_root, ledger, _run_key(checkpoint), group_id, topics)
+    sink = SplitSink(output_root, ledger, checkpoint, group_id, topics, send)
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_seconds)
 
@@ -115,27 +138,32 @@ def streaming_split(
     data_dir: str,
     output_root: str | None = None,
     trigger_seconds: int | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
     """Run the split over the log topic as a stream until caught up; returns all messages."""
     root = output_root or new_run_dir(spark, "streaming_split")
     ledger = Ledger(spark, f"{root}/ledger", seed=read_ledger(spark, data_dir))
-    source = stream_topic(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    source = stream_topic(spark, data_dir, max_bytes_per_trigger=max_bytes_per_trigger)
     query = split_stream(spark, source, root, ledger, trigger_seconds=trigger_seconds)
     if not trigger_seconds:
         query.awaitTermination()
     return stream_messages(spark, root)
 
 
-def resume_source(spark: SparkSession, data_dir: str, ledger: Ledger, group_id: str = LOG_GROUP) -> DataFrame:
+def resume_source(
+    spark: SparkSession, data_dir: str, ledger: Ledger, group_id: str = LOG_GROUP, max_bytes_per_trigger: str = "64g"
+) -> DataFrame:
     """The log stream from the group's committed offsets, fixed when the job starts.
 
     Start positions are read once and materialized (one small row per
-    partition), so commits made while the job runs do not move them.
+    partition), so commits made while the job runs do not move them.  A long backlog is
+    worked off in batches of ``max_bytes_per_trigger``.
     """
     starts = O.starting_offsets(read_raw(spark, data_dir), ledger.read(), LOG_TOPIC, group_id)
     fixed = spark.createDataFrame(starts.collect(), starts.schema)
-    return O.from_starting_offsets(stream_topic(spark, data_dir), F.broadcast(fixed))
+    return O.from_starting_offsets(
+        stream_topic(spark, data_dir, max_bytes_per_trigger=max_bytes_per_trigger), F.broadcast(fixed)
+    )
 
 
 def streaming_resume(
@@ -182,7 +210,16 @@ def _run_update_stream(agg: DataFrame, root: str, trigger_seconds: int | None) -
 
 
 def _stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.page_log(parse_envelopes(stream_topic(spark, data_dir, max_files_per_trigger=1)))
+    return D.page_log(parse_envelopes(stream_topic(spark, data_dir)))
+
+
+def _event_time():
+    """Client time, but never later than the arrival at the broker.
+
+    One device clock a year ahead would otherwise move the watermark a year ahead, and
+    everything after it would be dropped as late.
+    """
+    return F.least(F.coalesce(utc_timestamp(F.col("ts")), F.col("broker_ts")), F.col("broker_ts"))
 
 
 def stream_page_views_minutely(
@@ -220,21 +257,22 @@ def stream_dedup_records(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
-    watermark: str = "1 hour",
+    watermark: str | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
     """Each topic position of the raw log stream exactly once.
 
-    Copies of a position are identical, broker time included, so the broker time
-    joins the dedup key and a watermark on it lets the state of old positions
-    expire; the file sink with a checkpoint commits each batch exactly once.
+    By default every position is remembered, so no copy passes twice and no late record
+    is lost; state grows with the topic, so long-running jobs keep it in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).  A ``watermark`` on broker time
+    bounds the state, but then records that arrive later than it are dropped.  The file
+    sink with a checkpoint commits each batch exactly once.
     """
     root = output_root or new_run_dir(spark, "stream_dedup_records")
-    unique = (
-        stream_topic(spark, data_dir, max_files_per_trigger=1)
-        .withWatermark("broker_ts", watermark)
-        .dropDuplicates(["topic", "partition", "offset", "broker_ts"])
-    )
+    records, position = stream_topic(spark, data_dir), ["topic", "partition", "offset"]
+    if watermark:  # copies have equal broker times, which lets Spark forget old positions
+        records, position = records.withWatermark("broker_ts", watermark), [*position, "broker_ts"]
+    unique = records.dropDuplicates(position)
     writer = (
         unique.writeStream.format("parquet")
         .option("path", f"{root}/records")
@@ -252,20 +290,18 @@ def stream_error_alerts(
     data_dir: str,
     threshold: int = 20,
     output_root: str | None = None,
-    watermark: str = "10 minutes",
     trigger_seconds: int | None = None,
 ) -> DataFrame:
     """Alerts for arrival minutes in which an app version sends at least ``threshold`` error logs.
 
     Counts are updated every batch and an alert row is emitted (or updated) as
-    soon as its count reaches the threshold; the watermark on arrival time lets
-    the state of closed minutes expire.
+    soon as its count reaches the threshold.  All minutes stay open, so late records
+    count; state is one row per minute and version.
     """
     root = output_root or new_run_dir(spark, "stream_error_alerts")
-    errors = parse_envelopes(stream_topic(spark, data_dir, max_files_per_trigger=1)).where(is_error())
+    errors = parse_envelopes(stream_topic(spark, data_dir)).where(is_error())
     counts = (
-        errors.withWatermark("broker_ts", watermark)
-        .groupBy(F.window("broker_ts", "1 minute").alias("w"), env("common.vc").alias("version_code"))
+        errors.groupBy(F.window("broker_ts", "1 minute").alias("w"), env("common.vc").alias("version_code"))
         .agg(F.count(F.lit(1)).alias("errors"))
         .select(F.col("w.start").alias("minute"), "version_code", "errors")
         .where(F.col("errors") >= threshold)
@@ -285,10 +321,10 @@ def stream_windowed_views_watermark(
 
     Append mode emits a window once the watermark passes its end; logs older than
     the watermark are dropped, so windows still open when the input ends are not
-    emitted.
+    emitted.  A clock that runs ahead counts at its arrival (see ``_event_time``).
     """
     root = output_root or new_run_dir(spark, "stream_windowed_views")
-    pages = _stream_pages(spark, data_dir).withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    pages = _stream_pages(spark, data_dir).withColumn("event_time", _event_time())
     counts = (
         pages.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 minute").alias("w"))
@@ -320,7 +356,7 @@ def stream_sessionize(
     pages = (
         _stream_pages(spark, data_dir)
         .where(F.col("mid").isNotNull())
-        .withColumn("event_time", F.timestamp_millis(F.col("ts")))
+        .withColumn("event_time", _event_time())
     )
     sessions = (
         pages.withWatermark("event_time", watermark)
@@ -342,16 +378,3 @@ def stream_sessionize(
     if not trigger_seconds:
         query.awaitTermination()
     return spark.read.schema(sessions.schema).parquet(f"{root}/sessions")
-
-
-def stream_topic_source(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC, output_root: str | None = None) -> DataFrame:
-    """One topic read as a stream into a file sink; the final rows equal the batch read."""
-    root = output_root or new_run_dir(spark, "stream_topic_source")
-    rows = stream_topic(spark, data_dir, topic)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", f"{root}/rows")
-        .option("checkpointLocation", f"{root}/checkpoint")
-    )
-    _start(writer, None).awaitTermination()
-    return spark.read.schema(rows.schema).parquet(f"{root}/rows")

@@ -4,14 +4,17 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logfan.functions.schemas import RAW_SCHEMA
 from logfan.operators.offsets import read_offsets
 from logfan.plans import batch_jobs as J
 from logfan.plans import split_queries as S
 from logfan.sinks.ledger import Ledger
+from logfan.sources import tables as T
 from logfan.sources.tables import read_ledger, read_raw
 from logfan.streaming import split_stream as ST
 
@@ -80,21 +83,75 @@ def test_topic_sink_round_trip(spark, sf0001):
 
 
 def test_device_dimension_merge_order_and_rerun(spark, sf0001, scratch_dir):
-    from logfan.operators import details as D
-    from logfan.operators.parse import parse_envelopes
     from logfan.sources.tables import topic_source
 
-    pages = D.page_log(parse_envelopes(topic_source(spark, sf0001))).select("mid", "ts", "version_code", "brand")
-    halves = pages.randomSplit([0.5, 0.5], seed=7)
+    raw = topic_source(spark, sf0001)
+    middle = F.expr("offset < 300")
     one = J.DeviceDimension(spark, f"{scratch_dir}/one")
-    one.merge("all", pages)
+    one.merge(raw)
     two = J.DeviceDimension(spark, f"{scratch_dir}/two")
-    two.merge("b", halves[1])
-    two.merge("a", halves[0])
-    assert not two.merge("a", halves[0])
+    assert two.merge(raw.where(~middle)) and two.merge(raw.where(middle))
+    assert not two.merge(raw.where(middle)) and not two.merge(raw)
     assert _bag(one.table()) == _bag(two.table())
 
 
+def test_a_record_on_a_merged_day_counts_once(spark, scratch_dir):
+    raw = [("ODS_BASE_LOG", 0, k, None, '{"common":{"mid":"m"},"page":{},"ts":%d}' % k, datetime(2026, 3, 2)) for k in range(2)]
+    dimension = J.DeviceDimension(spark, f"{scratch_dir}/late")
+    assert dimension.merge(spark.createDataFrame(raw[:1], RAW_SCHEMA))
+    assert dimension.merge(spark.createDataFrame(raw, RAW_SCHEMA))
+    assert [r.page_views for r in dimension.table().collect()] == [2]
+
+
+def scattered(spark, data_dir, folder):
+    """The log topic as one file per partition, so that file order is far from time order."""
+    raw = read_raw(spark, data_dir).where("topic = 'ODS_BASE_LOG'")
+    raw.repartition(64, "partition").sortWithinPartitions("offset").write.parquet(f"{folder}/ods_base_log.parquet")
+    return folder
+
+
+def test_streams_lose_nothing_when_files_come_out_of_order(spark, sf0001, scratch_dir, monkeypatch):
+    src = scattered(spark, sf0001, scratch_dir)
+    monkeypatch.setattr(ST, "stream_topic", lambda s, d, **kw: T.stream_topic(s, d, max_bytes_per_trigger="1"))
+    want = read_raw(spark, sf0001).where("topic = 'ODS_BASE_LOG'").select("partition", "offset").distinct().count()
+    assert ST.stream_dedup_records(spark, src).count() == want
+    alerts = {(r.minute, r.version_code): r.errors for r in ST.stream_error_alerts(spark, src, threshold=1).collect()}
+    errors = S.parsed_log(spark, sf0001).where("status = 'error'")
+    full = errors.groupBy(F.date_trunc("minute", "broker_ts").alias("m"), F.col("env.common.vc").alias("v")).count()
+    assert alerts == {(r.m, r.v): r["count"] for r in full.collect()}
+
+
+def test_a_new_checkpoint_keeps_earlier_messages(spark, scratch_dir):
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    sent = []
+
+    def run(k):
+        row = ("ODS_BASE_LOG", 0, k, None, '{"common":{},"page":{"page_id":"p%d"},"ts":1}' % k, datetime(2026, 3, 2))
+        spark.createDataFrame([row], RAW_SCHEMA).write.parquet(f"{scratch_dir}/{k}/ods_base_log.parquet")
+        source = T.stream_topic(spark, f"{scratch_dir}/{k}")
+        ledger = Ledger(spark, f"{out}/ledger")
+        ST.split_stream(spark, source, out, ledger, checkpoint, send=lambda m: sent.extend(m.collect())).awaitTermination()
+
+    run(0)
+    os.rename(checkpoint, f"{checkpoint}-lost")
+    run(1)
+    pages = [r.value for r in ST.stream_messages(spark, out).where("topic = 'DWD_PAGE_LOG_TOPIC'").collect()]
+    assert sorted("p0" in v for v in pages) == [False, True]
+    assert len(sent) == 2 and all(r.key is None for r in sent)
+
+
+def test_a_clock_ahead_costs_no_other_rows(spark, scratch_dir, monkeypatch):
+    start = 1772409600000  # 2026-03-02, in UTC
+    log = '{"common":{"mid":"%s"},"page":{},"ts":%d}'
+    rows = [("ODS_BASE_LOG", 0, k, None, log % ("m", start + k * 60000), datetime(2026, 3, 2, 0, k)) for k in range(40)]
+    rows[3] = (*rows[3][:4], log % ("ahead", start + 31536000000), rows[3][5])
+    rows.append(("ODS_BASE_LOG", 0, 40, None, log % ("m", start + 7200000), datetime(2026, 3, 2, 2)))
+    for k, row in enumerate(rows):
+        spark.createDataFrame([row], RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ods_base_log.parquet")
+    views = ST.stream_windowed_views_watermark(spark, scratch_dir).collect()
+    assert sum(r.views for r in views) == 40
+
+
 def test_stream_split_equals_batch_and_survives_restart(spark, sf0001, scratch_dir):
     # Feed the log topic as three files in offset order, restart between them.
     src = f"{scratch_dir}/src"
