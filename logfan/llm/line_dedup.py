@@ -13,7 +13,8 @@ is passed on, never pairs, so a template line with countless fillings costs one
 
 Variants multiply the corpus, so they are made only for lines with a possible partner: one
 edit leaves the beginning or the end of a line as it is, and a line whose beginning and end
-occur in no other line has no near copy.
+occur in no other line has no near copy.  If only its beginning occurs elsewhere, the edit
+lies behind it, and those words stay in every variant; likewise for the end.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ from logfan.llm.repeats import NO_ID, kept_values, with_spans
 from logfan.sources.work import checkpoint_frame
 
 MIN_WORDS = 8
-_LINE_DDL = "doc long, tag int, start int, end int, whole long, ends_of array<long>"
+_LINE_DDL = "doc long, tag int, start int, end int, whole long"
 _VARIANT_DDL = "doc long, tag int, start int, end int, role int, variant long"
 SAME_PLACE, WHOLE, SHORTENED = 0, 1, 2
 
@@ -66,36 +67,37 @@ def _line_words(data: np.ndarray, bounds: np.ndarray):
     return begin, end, owner, sums, np.searchsorted(starts, begin), np.searchsorted(starts, end)
 
 
-def _find_lines(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _end_keys(sums: np.ndarray, first: np.ndarray, last: np.ndarray, min_words: int) -> pa.Array:
+    """Keys of each line's beginning (even places) and end (odd ones); none for a short line."""
+    n = last - first
+    own, shorter = common_end(n), common_end(n - 1)
+    keys, used = [], []
+    for size, here in ((own, n >= min_words), (shorter, (n > min_words) & (shorter != own))):
+        size = np.minimum(size, n)
+        keys += [_salted(span_hash(sums, first, first + size), 1), _salted(span_hash(sums, last - size, last), 2)]
+        used += [here, here]
+    values, used = np.stack(keys, axis=1), np.stack(used, axis=1)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(used.sum(axis=1))].astype(np.int32)), signed(values[used]))
+
+
+def _find_lines(min_words: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All lines; with ``min_words`` also the keys of the ends of those that can have near copies."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in blocks(batch, "text"):
                 begin, end, owner, sums, first, last = _line_words(data, bounds)
-                n = last - first
-                own, shorter = common_end(n), common_end(n - 1)
-                keys = []
-                for size, here in ((own, n >= min_words), (shorter, (n > min_words) & (shorter != own))):
-                    size = np.minimum(size, n)
-                    keys += [
-                        (_salted(span_hash(sums, first, first + size), 1), here),
-                        (_salted(span_hash(sums, last - size, last), 2), here),
-                    ]
-                values, used = np.stack([k for k, _ in keys], axis=1), np.stack([h for _, h in keys], axis=1)
-                ends_of = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(used.sum(axis=1))].astype(np.int32)), signed(values[used])
-                )
                 of = pa.array(owner)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("doc").take(of),
-                        rows.column("tag").take(of),
-                        pa.array((begin - bounds[owner]).astype(np.int32)),
-                        pa.array((end - bounds[owner]).astype(np.int32)),
-                        signed(span_hash(sums, first, last)),
-                        ends_of,
-                    ],
-                    ["doc", "tag", "start", "end", "whole", "ends_of"],
-                )
+                columns = {
+                    "doc": rows.column("doc").take(of),
+                    "tag": rows.column("tag").take(of),
+                    "start": pa.array((begin - bounds[owner]).astype(np.int32)),
+                    "end": pa.array((end - bounds[owner]).astype(np.int32)),
+                    "whole": signed(span_hash(sums, first, last)),
+                }
+                if min_words is not None:
+                    columns["ends_of"] = _end_keys(sums, first, last, min_words)
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
@@ -108,11 +110,16 @@ def _make_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             begin, end, owner, sums, first, last = _line_words(data, bounds)
             chosen = rows.column("chosen")
             lengths = chosen.value_lengths().to_numpy(zero_copy_only=False)
-            wanted = np.repeat(bounds[:-1], lengths) + chosen.flatten().to_numpy()
-            here = np.isin(begin, wanted)
-            begin, end, owner, first, last = (x[here] for x in (begin, end, owner, first, last))
+            chosen = chosen.flatten()
+            wanted = np.repeat(bounds[:-1], lengths) + chosen.field("start").to_numpy()
+            behind = np.isin(begin, wanted[chosen.field("side").to_numpy() == 0])
+            before = np.isin(begin, wanted[chosen.field("side").to_numpy() == 1])
+            here = behind | before
+            begin, end, owner, first, last, behind, before = (x[here] for x in (begin, end, owner, first, last, behind, before))
             n = last - first
-            at, line = ranges(first, n)
+            same = np.minimum(common_end(n), common_end(n - 1))
+            edit = first + np.where(before, 0, same)
+            at, line = ranges(edit, last - np.where(behind, 0, same) - edit)
             place = at - first[line]
             rest = span_hash_without(sums, first[line], last[line], at)
             line = np.r_[line, np.arange(len(n)), line]
@@ -162,23 +169,25 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").alias("tag"), "text", rest.alias("rest")
     )
     place = F.struct("doc", "start")
-    found = texts.select("doc", "tag", "text").mapInArrow(_find_lines(min_words), _LINE_DDL)
+    bare = texts.select("doc", "tag", "text")
+    found = bare.mapInArrow(_find_lines(min_words), f"{_LINE_DDL}, ends_of array<long>")
     first = checkpoint_frame(
-        found.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "tag", "end", "ends_of")).alias("first"))
+        found.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "tag", "ends_of")).alias("first"))
     )
     copies = (
-        found.select("doc", "tag", "start", "end", "whole")
+        bare.mapInArrow(_find_lines(), _LINE_DDL)
         .join(first.where("n > 1").select("whole", F.struct("first.doc", "first.start").alias("first")), "whole")
         .where(place > F.col("first"))
         .select("doc", "tag", "start", "end")
     )
 
-    ends_of = first.select("first.doc", "first.tag", "first.start", F.explode("first.ends_of").alias("key"))
+    ends_of = first.select("first.doc", "first.tag", "first.start", F.posexplode("first.ends_of").alias("side", "key"))
     shared = ends_of.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    chosen = ends_of.join(shared, "key").groupBy("doc", "tag").agg(F.collect_set("start").alias("chosen"))
-    variants = (
-        texts.join(chosen, ["doc", "tag"], "left").select("doc", "tag", "text", "chosen").mapInArrow(_make_variants, _VARIANT_DDL)
-    )
+    side = F.struct("start", (F.col("side") % 2).alias("side"))
+    chosen = ends_of.join(shared, "key").groupBy("doc", "tag").agg(F.collect_set(side).alias("chosen"))
+    # Takes all columns of ``texts``, as the join with the lines to drop does, so that Spark
+    # shuffles the texts once for both.
+    variants = texts.join(chosen, ["doc", "tag"], "left").mapInArrow(_make_variants, _VARIANT_DDL)
     same_place = F.col("role") == SAME_PLACE
     earliest = (
         variants.withColumn("key", F.struct(same_place.alias("same_place"), "variant"))
