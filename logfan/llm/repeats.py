@@ -267,8 +267,10 @@ def repeated_spans(
     """
     runs = documents.select("doc", "tag", "text").mapInArrow(_find_runs(unit), _RUN_DDL)
     place = F.struct("doc", "start")
-    again = runs.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
-    runs = checkpoint_frame(runs.join(again, "shared"))
+    # The key is negated after the count, so Spark deals both sides of the join out anew and can
+    # split a content that very many runs share.
+    again = runs.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("shared").alias("again"))
+    runs = checkpoint_frame(runs.join(again, F.bitwise_not("shared") == F.col("again")).drop("again"))
     alike = runs.groupBy("shared", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "tag", "count")).alias("first")
     )
