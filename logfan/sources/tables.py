@@ -48,12 +48,12 @@ def _is_local_file(path: str) -> bool:
     return "://" not in path and os.path.isfile(local)
 
 
-def stream_raw(spark: SparkSession, data_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
+def stream_raw(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The raw topic table read as a stream of appended files.
 
     A table stored as a folder is streamed as is; a table stored as one file is
     streamed from its folder with a file-name filter, because a streaming file
-    source watches folders.  ``max_bytes_per_trigger`` ("10g") bounds a micro-batch.
+    source watches folders.  ``max_bytes_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_bytes_per_trigger:

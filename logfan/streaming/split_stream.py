@@ -28,7 +28,7 @@ from logfan.functions.coerce import utc_day, utc_timestamp, utc_trunc
 from logfan.functions.schemas import LOG_GROUP, LOG_TOPIC
 from logfan.operators import details as D
 from logfan.operators import offsets as O
-from logfan.operators.parse import env, is_error, parse_envelopes
+from logfan.operators.parse import env, has_page, is_error, is_valid, parse_envelopes
 from logfan.operators.routing import Topics
 from logfan.plans.batch_jobs import QUARANTINE, split_to_folder
 from logfan.sinks.ledger import Ledger
@@ -138,7 +138,7 @@ def streaming_split(
     data_dir: str,
     output_root: str | None = None,
     trigger_seconds: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the split over the log topic as a stream until caught up; returns all messages."""
     root = output_root or new_run_dir(spark, "streaming_split")
@@ -151,7 +151,7 @@ def streaming_split(
 
 
 def resume_source(
-    spark: SparkSession, data_dir: str, ledger: Ledger, group_id: str = LOG_GROUP, max_bytes_per_trigger: str = "64g"
+    spark: SparkSession, data_dir: str, ledger: Ledger, group_id: str = LOG_GROUP, max_bytes_per_trigger: int = 64 << 30
 ) -> DataFrame:
     """The log stream from the group's committed offsets, fixed when the job starts.
 
@@ -213,13 +213,15 @@ def _stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.page_log(parse_envelopes(stream_topic(spark, data_dir)))
 
 
-def _event_time():
-    """Client time, but never later than the arrival at the broker.
+def _timed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and times of each page view: ``event_time`` is client time, but never later than the arrival.
 
     One device clock a year ahead would otherwise move the watermark a year ahead, and
     everything after it would be dropped as late.
     """
-    return F.least(F.coalesce(utc_timestamp(F.col("ts")), F.col("broker_ts")), F.col("broker_ts"))
+    logs = parse_envelopes(stream_topic(spark, data_dir)).where(is_valid() & has_page())
+    pages = logs.select(env("common.mid").alias("mid"), D.ts_field()["ts"].alias("ts"), "broker_ts")
+    return pages.withColumn("event_time", F.least(F.coalesce(utc_timestamp(F.col("ts")), "broker_ts"), "broker_ts"))
 
 
 def stream_page_views_minutely(
@@ -321,10 +323,10 @@ def stream_windowed_views_watermark(
 
     Append mode emits a window once the watermark passes its end; logs older than
     the watermark are dropped, so windows still open when the input ends are not
-    emitted.  A clock that runs ahead counts at its arrival (see ``_event_time``).
+    emitted.  A clock that runs ahead counts at its arrival (see ``_timed_pages``).
     """
     root = output_root or new_run_dir(spark, "stream_windowed_views")
-    pages = _stream_pages(spark, data_dir).withColumn("event_time", _event_time())
+    pages = _timed_pages(spark, data_dir)
     counts = (
         pages.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 minute").alias("w"))
@@ -353,11 +355,7 @@ def stream_sessionize(
 ) -> DataFrame:
     """Device visits from the log stream with session windows closed by an event-time watermark."""
     root = output_root or new_run_dir(spark, "stream_sessionize")
-    pages = (
-        _stream_pages(spark, data_dir)
-        .where(F.col("mid").isNotNull())
-        .withColumn("event_time", _event_time())
-    )
+    pages = _timed_pages(spark, data_dir).where(F.col("mid").isNotNull())
     sessions = (
         pages.withWatermark("event_time", watermark)
         .groupBy("mid", F.session_window("event_time", gap).alias("s"))

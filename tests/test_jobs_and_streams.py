@@ -86,7 +86,7 @@ def test_device_dimension_merge_order_and_rerun(spark, sf0001, scratch_dir):
     from logfan.sources.tables import topic_source
 
     raw = topic_source(spark, sf0001)
-    middle = F.expr("offset < 300")
+    middle = F.col("offset") < raw.agg(F.median("offset")).first()[0]
     one = J.DeviceDimension(spark, f"{scratch_dir}/one")
     one.merge(raw)
     two = J.DeviceDimension(spark, f"{scratch_dir}/two")

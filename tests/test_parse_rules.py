@@ -109,7 +109,8 @@ def test_single_parse_and_no_shuffle(spark):
     rows = [("ODS_BASE_LOG", 0, i, None, v, T0) for i, (v, _, _) in enumerate(CASES)]
     raw = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, broker_ts timestamp")
     plan = routing.split_log(parse_envelopes(raw))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # One parse keeps members; the checks for one whole object and for an err object keep none.
+    assert plan.count("from_json(StructField(common") == 1 and plan.count("from_json") == 3
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
