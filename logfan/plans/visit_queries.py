@@ -16,7 +16,6 @@ from logfan.functions.coerce import utc_day
 from logfan.operators import details as D
 from logfan.operators.components import connected_components
 from logfan.plans.split_queries import parsed_log
-from logfan.sources.work import checkpoint_frame
 
 SESSION_GAP_MS = 30 * 60 * 1000
 CLICK_WINDOW_MS = 10 * 60 * 1000
@@ -115,56 +114,34 @@ def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices reaching each checkout step in order, per day.
 
-    A device reaches stage k on a day when it has rows for stages 1..k whose
-    times do not decrease.  Taking the earliest possible time at each stage is
-    optimal, so stage k's time is the earliest stage-k row at or after stage
-    k-1's time: one join of distinct (device, day, time) rows per stage against
-    one row per device-day.
+    A device reaches stage k on a day when it has rows for stages 1..k whose times do not
+    decrease.  Each minute of a device is read once for every stage it may start from,
+    which tells the stage it ends at; the day then chains its minutes.  So one task
+    holds a minute of a device or the minutes of a day at most, however busy the device is.
     """
-    pages = _device_pages(spark, data_dir).select("mid", utc_day(F.col("ts")).alias("day"), "ts", "page_id")
-    # Every stage join reads the stage rows; materializing them once (a small
-    # slice of the page views) keeps the log from being parsed once per stage.
-    # Rows of other pages collapse to one (day) row per day.
-    is_stage = F.col("page_id").isin(*FUNNEL_STAGES)
-    marked = checkpoint_frame(
-        pages.select(
-            F.when(is_stage, F.col("mid")).alias("mid"),
-            "day",
-            F.when(is_stage, F.col("ts")).alias("ts"),
-            F.when(is_stage, F.col("page_id")).alias("page_id"),
-        ).distinct()
-    )
-    days = marked.select("day").distinct()
-    stage_rows = marked.where(F.col("page_id").isNotNull())
-    reached = []
-    current = (
-        stage_rows.where(F.col("page_id") == FUNNEL_STAGES[0])
-        .groupBy("mid", "day")
-        .agg(F.min("ts").alias("_t"))
+    stage = F.array_position(F.array(*map(F.lit, FUNNEL_STAGES)), F.col("page_id"))
+    pages = _device_pages(spark, data_dir).select("mid", utc_day(F.col("ts")).alias("day"), "ts", stage.alias("stage"))
+    # Other pages only tell that the day has page views; they collapse to one row per day.
+    on_way = F.col("stage") > 0
+    minute = F.floor(F.col("ts") / F.lit(60_000))
+    step = F.struct("ts", F.col("stage").cast("int").alias("stage"))
+    advance = lambda ends, seen: F.transform(ends, lambda at: F.when(seen["stage"] == at + 1, at + 1).otherwise(at))
+    minutes = (
+        pages.groupBy(F.when(on_way, F.col("mid")).alias("mid"), "day", F.when(on_way, minute).alias("minute"))
+        .agg(F.array_sort(F.collect_set(F.when(on_way, step))).alias("seen"))
+        .withColumn("ends", F.aggregate("seen", F.array(*map(F.lit, range(len(FUNNEL_STAGES) + 1))), advance))
     )
-    reached.append(current.groupBy("day").agg(F.count(F.lit(1)).alias("devices")).withColumn("stage", F.lit(1)))
-    for k, stage in enumerate(FUNNEL_STAGES[1:], start=2):
-        rows = stage_rows.where(F.col("page_id") == stage).select("mid", "day", "ts")
-        current = (
-            rows.join(current, ["mid", "day"])
-            .where(F.col("ts") >= F.col("_t"))
-            .groupBy("mid", "day")
-            .agg(F.min("ts").alias("_t"))
-        )
-        reached.append(
-            current.groupBy("day").agg(F.count(F.lit(1)).alias("devices")).withColumn("stage", F.lit(k))
-        )
-    counts = reached[0]
-    for r in reached[1:]:
-        counts = counts.unionByName(r)
-    names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
-    grid = days.select("day", F.explode(F.sequence(F.lit(1), F.lit(len(FUNNEL_STAGES)))).alias("stage"))
-    return grid.join(counts, ["day", "stage"], "left").select(
-        "day",
-        F.col("stage").cast("int").alias("stage"),
-        F.element_at(names, F.col("stage")).alias("page_id"),
-        F.coalesce(F.col("devices"), F.lit(0)).cast("long").alias("devices"),
+    days = (
+        minutes.groupBy("mid", "day")
+        .agg(F.array_sort(F.collect_list(F.struct("minute", "ends"))).alias("minutes"))
+        .select("day", F.aggregate("minutes", F.lit(0), lambda at, m: F.get(m["ends"], at)).alias("reached"))
     )
+    counts = [F.count_if(F.col("reached") >= k).alias(f"stage_{k}") for k in range(1, len(FUNNEL_STAGES) + 1)]
+    rows = [
+        F.struct(F.lit(k).alias("stage"), F.lit(page).alias("page_id"), F.col(f"stage_{k}").alias("devices"))
+        for k, page in enumerate(FUNNEL_STAGES, start=1)
+    ]
+    return days.groupBy("day").agg(*counts).select("day", F.inline(F.array(*rows)))
 
 
 def device_retention(spark: SparkSession, data_dir: str, days_after: int = 7) -> DataFrame:

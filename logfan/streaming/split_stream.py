@@ -32,7 +32,7 @@ from logfan.operators.parse import env, has_page, is_error, is_valid, parse_enve
 from logfan.operators.routing import Topics
 from logfan.plans.batch_jobs import QUARANTINE, split_to_folder
 from logfan.sinks.ledger import Ledger
-from logfan.sinks.topics import read_topic_table
+from logfan.sinks.topics import MESSAGE_DDL, read_topic_table, write_kafka
 from logfan.sources.tables import read_ledger, read_raw, stream_topic
 from logfan.sources.work import new_run_dir
 
@@ -150,6 +150,34 @@ def streaming_split(
     return stream_messages(spark, root)
 
 
+def streaming_split_to_broker(
+    spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None, output_root: str | None = None
+) -> DataFrame:
+    """Run the split over the log topic with the message broker as its output, until caught up.
+
+    A batch's offsets are committed once the broker has acknowledged all its messages; a
+    batch that fails is sent again, so messages may repeat but are never missing.  Returns
+    the messages handed over.  Without ``bootstrap_servers`` they are only recorded.
+    """
+    root = output_root or new_run_dir(spark, "streaming_split_to_broker")
+    handed_over = f"{root}/handed_over"
+
+    def send(messages: DataFrame) -> None:
+        if bootstrap_servers:
+            write_kafka(messages, bootstrap_servers)
+        messages.write.mode("append").parquet(handed_over)
+
+    ledger = Ledger(spark, f"{root}/ledger", seed=read_ledger(spark, data_dir))
+    query = split_stream(
+        spark, stream_topic(spark, data_dir), root, ledger, trigger_seconds=DEFAULT_TRIGGER_SECONDS, send=send
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(MESSAGE_DDL).parquet(handed_over).select("topic", "key", "value")
+
+
 def resume_source(
     spark: SparkSession, data_dir: str, ledger: Ledger, group_id: str = LOG_GROUP, max_bytes_per_trigger: int = 64 << 30
 ) -> DataFrame:
