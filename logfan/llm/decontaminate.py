@@ -139,8 +139,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int =
     Needs ``doc_id`` and ``text`` of ``documents`` and ``item_id`` and ``text`` of
     ``benchmark``, and ignores other columns.  Returns one row per document: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside a window), ``items`` (sorted ids, as text, of the
-    items with a window here) and ``contaminated`` (at least one in ``one_in`` words is
-    hit).  Words are runs of ASCII letters and digits and non-ASCII characters, A-Z in
+    items with a window here), ``text_hash`` (``hash(text)``) and ``contaminated`` (at least
+    one in ``one_in`` words is hit).  Words are runs of ASCII letters and digits and non-ASCII characters, A-Z in
     lower case.  An item shorter than a window is one window; items and documents without
     words match nothing.  An item without an id marks words but is not listed, and rows
     equal in id and text give one row each with the same result.
@@ -197,6 +197,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int =
             "n_words",
             F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+            F.col("tag").alias("text_hash"),
         )
         .withColumn("contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
     )

@@ -42,12 +42,13 @@ def repeated_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near-duplicates."""
-    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is good enough to train on."""
-    return quality.measure_quality(_table(spark, data_dir, "documents"))
+    return quality.measure_quality(_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:

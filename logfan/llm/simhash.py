@@ -67,9 +67,8 @@ def _fingerprint(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in blocks(batch, "text", 1 << 18):
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), signed(text_fingerprints(data, bounds, shingle))], ["doc_id", "code"]
-                )
+                codes = signed(text_fingerprints(data, bounds, shingle))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), codes], ["doc_id", "text_hash", "code"])
 
     return run
 
@@ -253,19 +252,25 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_distance:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  Returns one row per
-    input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest doc_id of the group.  Shingles are ``shingle`` words with A-Z in lower case;
-    a shorter text is one shingle, and texts without words (null, empty, white space) have
-    fingerprint zero and so form a group like any other.  Null ids never name a group
-    unless it has no other.
+    input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, the
+    smallest doc_id of the group, ``text_hash`` (``hash(text)``) and ``is_first``, true for
+    one document of each group and rows equal to it in id and text.  Shingles are
+    ``shingle`` words with A-Z in lower case; a shorter text is one shingle, and texts
+    without words (null, empty, white space) have fingerprint zero and so form a group like
+    any other.  Null ids never name a group unless it has no other.
     """
-    prints = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprint(shingle), "doc_id long, code long")
-    prints = checkpoint_frame(prints)
-    classes = checkpoint_frame(prints.groupBy("code").agg(F.min("doc_id").alias("smallest")))
-    linked = connected_components(close_codes(classes, max_distance, parts)).withColumnRenamed("node", "code")
+    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
+    prints = checkpoint_frame(texts.mapInArrow(_fingerprint(shingle), "doc_id long, text_hash int, code long"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = checkpoint_frame(prints.groupBy("code").agg(F.min(place).alias("smallest")))
+    linked = connected_components(close_codes(classes.select("code"), max_distance, parts)).withColumnRenamed("node", "code")
     members = linked.join(classes, "code")
     named = members.join(members.groupBy("component").agg(F.min("smallest").alias("least")), "component").select("code", "least")
-    labels = classes.join(named, "code", "left").select("code", F.coalesce("least", "smallest").alias("component_id"))
+    labels = classes.join(named, "code", "left").select("code", F.coalesce("least", "smallest").alias("first"))
     return prints.join(labels, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id",
+        F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
+        "text_hash",
+        place.eqNullSafe(F.col("first")).alias("is_first"),
     )
