@@ -112,3 +112,20 @@ def test_language_of_odd_texts(spark):
     assert [found[k] for k in (900, 901, 902, 905)] == ["und"] * 4
     nothing = predict(docs, train(docs.limit(0))).collect()
     assert {r.lang_pred for r in nothing} == {"und"} and len(nothing) == len(rows)
+
+
+def test_every_language_is_learned(spark):
+    rng = random.Random(10)
+    rows = []
+    for k in range(230):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        rows += [(None if k % 9 == 0 else k, " ".join(rng.sample(words, 12)), f"l{k}", "") for _ in range(1 if k >= 200 else 2)]
+    rows += [rows[-1], (999, "12 34", "l0", "")]
+    docs = spark.createDataFrame(rows, DDL)
+    want = sorted((-1 if d is None else d, "und" if d == 999 else lang) for d, _, lang, _ in rows)
+    scores = []
+    for size in (200, 1000):
+        found = predict(docs, train(docs, size)).collect()
+        assert sorted((-1 if r.doc_id is None else r.doc_id, r.lang_pred) for r in found) == want
+        scores.append(sorted((r.lang_pred, r.score) for r in found))
+    assert all(a[0] == b[0] and abs(a[1] - b[1]) < 1e-9 for a, b in zip(*scores, strict=True))
