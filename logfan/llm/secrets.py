@@ -2,8 +2,9 @@
 
 Three kinds follow fixed patterns: values assigned to password-like names, cloud access
 keys, and long hexadecimal runs.  A fourth kind, ``random``, needs no name beside it: long
-tokens that look drawn at random.  Each candidate's encoding is inferred from its
-characters, and three tests ask whether it could be random text in that encoding:
+tokens that look drawn at random.  Candidates are runs of base64 characters, in the standard
+and in the URL-safe alphabet.  Each candidate's encoding is inferred from its characters, and
+three tests ask whether it could be random text in that encoding:
 
 * chi-squared: are all symbols of the alphabet about equally frequent?
 * runs: does the token switch between the halves of the alphabet as often as chance does?
@@ -24,37 +25,47 @@ from logfan.sources.work import checkpoint_frame
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM)
 
-#: Pattern of each kind, and the group whose text is the secret.
-PATTERNS = {
-    ASSIGN: (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2),
-    ACCESS: (r"AKIA[A-Z0-9]{14,}", 0),
-    HEX: (r"[0-9a-f]{16,}", 0),
-    RANDOM: (r"[A-Za-z0-9+/]{20,}", 0),
-}
+#: Kind, pattern, and the group whose text is the secret.
+PATTERNS = (
+    (ASSIGN, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2),
+    (ACCESS, r"AKIA[A-Z0-9]{14,}", 0),
+    (HEX, r"[0-9a-f]{16,}", 0),
+    (RANDOM, r"[A-Za-z0-9+/]{20,}", 0),
+    (RANDOM, r"[A-Za-z0-9_-]{20,}", 0),
+)
 MIN_ASSIGNED = 12
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Letters from common to rare.  To random text any order is alike, but words then stay in the
+#: first half, which the tests for runs and serial correlation notice even in short tokens.
+_BY_USE = "eanirtsoludcmpghvbfqykwzxj"
 #: Encodings from the narrowest to the widest; a token has the first that holds all its characters.
 ALPHABETS = (
+    ("^[0-9]+$", _DIGITS),
     ("^[0-9a-f]+$", _DIGITS + "abcdef"),
     ("^[0-9A-F]+$", _DIGITS + "ABCDEF"),
+    ("^[a-z]+$", _BY_USE),
+    ("^[A-Z]+$", _BY_USE.upper()),
     ("^[A-Z2-7]+$", _UPPER + "234567"),
     ("^[0-9a-z]+$", _DIGITS + _LOWER),
     ("^[0-9A-Z]+$", _DIGITS + _UPPER),
+    ("^[A-Za-z]+$", _BY_USE + _BY_USE.upper()),
+    ("[_-]", _UPPER + _LOWER + _DIGITS + "-_"),
     ("", _UPPER + _LOWER + _DIGITS + "+/"),
 )
 _P_BINS = 400
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """All matches of a kind, each with the length of the text since the match before it."""
-    pattern, group = PATTERNS[kind]
+def _matches(text: Column, scan: int) -> Column:
+    """All matches of a pattern, each with the length of the text since the match before it."""
+    kind, pattern, group = PATTERNS[scan]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
     found = F.transform(
         zipped,
         lambda part, k: F.struct(
+            F.lit(scan).alias("scan"),
             F.lit(KINDS.index(kind)).alias("kind"),
             k.alias("k"),
             F.length(part["gap"]).alias("gap"),
@@ -112,17 +123,26 @@ def _random_tokens(tokens: DataFrame, false_discovery: float) -> DataFrame:
     return tested.join(F.broadcast(limits), "band", "left").where("limit IS NULL OR bin < limit")
 
 
+def _merged(tokens: DataFrame) -> DataFrame:
+    """The spans of tokens, with those of a document that overlap as one."""
+    order = Window.partitionBy("doc", "tag").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = tokens.withColumn("apart", F.when(F.col("start") < reached, 0).otherwise(1))
+    parts = apart.withColumn("part", F.sum("apart").over(order)).groupBy("doc", "tag", "kind", "part")
+    return parts.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def find_secrets(documents: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     """All secrets of each document as ``doc_id, spans``, one row per input row.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  ``spans`` is an array of
     ``start, kind, end`` in code points, end exclusive, ordered by start and then kind (a
-    position in ``KINDS``); a random token may lie inside another kind's span.  A null or
-    empty text has no spans; rows equal in id and text give one row each, with equal spans.
+    position in ``KINDS``); a random token may lie inside another kind's span, and random
+    tokens that overlap give one span.  A null or empty text has no spans; rows equal in id and text give one row each, with equal spans.
     """
     texts = keyed(documents).withColumn("text", F.coalesce("text", F.lit("")))
-    found = F.flatten(F.filter(F.array(*(_matches(F.col("text"), kind) for kind in KINDS)), lambda part: part.isNotNull()))
-    before = Window.partitionBy("doc", "tag", "kind").orderBy("k")
+    found = F.flatten(F.filter(F.array(*(_matches(F.col("text"), k) for k in range(len(PATTERNS)))), lambda part: part.isNotNull()))
+    before = Window.partitionBy("doc", "tag", "scan").orderBy("k")
     end = F.sum(F.col("gap") + F.col("size")).over(before)
     matches = (
         texts.select("doc", "tag", F.inline(found))
@@ -132,8 +152,7 @@ def find_secrets(documents: DataFrame, false_discovery: float = 0.05) -> DataFra
     )
     matches = checkpoint_frame(matches)
     is_random = F.col("kind") == KINDS.index(RANDOM)
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    tokens = _random_tokens(matches.where(is_random & mixed), false_discovery)
+    tokens = _merged(_random_tokens(matches.where(is_random).distinct(), false_discovery))
     span = ("doc", "tag", "start", "kind", "end")
     spans = (
         matches.where(~is_random).select(*span).unionByName(tokens.select(*span))

@@ -42,5 +42,28 @@ def test_random_tokens_are_told_from_words(spark):
     assert sum(found[k] for k in range(60, 360)) <= 30
 
 
+def test_random_tokens_of_every_alphabet_are_found_whole(spark):
+    rng = random.Random(11)
+    letters, digits = string.ascii_letters, string.digits
+    alphabets = [letters + digits + "-_", letters + digits + "+/", letters, string.ascii_lowercase, string.ascii_uppercase, digits]
+    for length in (24, 43):
+        keys = ["".join(rng.choices(alphabets[k % 6], k=length)) for k in range(600)]
+        docs = spark.createDataFrame([(k, f"see {x} here") for k, x in enumerate(keys)], "doc_id long, text string")
+        whole = {r.doc_id for r in find_secrets(docs).collect() if (4, KINDS.index("random"), 4 + length) in map(tuple, r.spans)}
+        for k in range(6):
+            assert sum(d % 6 == k for d in whole) >= 90, (length, alphabets[k])
+
+
+def test_long_words_and_names_are_not_random(spark):
+    rng = random.Random(12)
+    words = "request handler service item list page user error internal connection station value reader".split()
+    rows = []
+    for k in range(600):
+        some = rng.sample(words, 5)
+        rows.append((k, ["-".join(some), "_".join(some).upper(), "".join(some), "".join(map(str.title, some)), "/".join(some), "-_="[k % 2] * 30][k % 6]))
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(bool(r.spans) for r in found) <= 30
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
