@@ -1,10 +1,10 @@
-"""Remove text that occurs anywhere else in the corpus, by sorting suffixes.
+"""Remove text that occurs anywhere else in the corpus, by sorting hashes of suffixes.
 
 A byte goes if any string of ``length`` bytes that covers it also starts at another
 position, in the same document or in another.  ``repeats`` deals candidate suffixes
-out to buckets by their leading content; here a bucket's suffixes are sorted by
-multikey quicksort, which goes on to the next token only within ties, and neighbours
-that are still tied at the full length repeat each other.
+out to buckets by a hash of their content; here a bucket's suffixes are sorted by the
+hash of their first part, then within ties by that of the next, and neighbours that are
+still tied at the full length repeat each other.
 """
 
 from __future__ import annotations
