@@ -136,6 +136,14 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
+def strings_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts of the ranges ``[starts, ends)``."""
+    lengths = ends - starts
+    at, _ = ranges(starts, lengths)
+    offsets = pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data[at])])
+
+
 def signed(x: np.ndarray) -> pa.Array:
     """Hashes as a column of Spark's long type."""
     return pa.array(x.view(np.int64))

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfan.llm import (
+    byte_bpe,
     chat_format,
     decontaminate,
+    divergence,
     language_id,
     line_dedup,
     mixing,
+    phrases,
     quality,
     secrets,
     simhash,
@@ -117,3 +120,23 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn so that rare sources, languages and topics weigh more than they do in the corpus."""
     found = mixing.mix_documents(_table(spark, data_dir, "documents"))
     return found.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "expected", "copies")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that they decode to."""
+    model = byte_bpe.load_model(spark)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), model)
+    encoded = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), "ids")
+    decoded = byte_bpe.decode_ids(encoded, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.find_collocations(_table(spark, data_dir, "documents"))
