@@ -79,7 +79,9 @@ def _scan(table: Broadcast[np.ndarray], step: int, n_shards: int, longest: int)
                         ],
                         ["lang", "phrase", "n_words", "start", "n"],
                     )
+                    # No earlier than its own parts: an entry may have been set by another phrase.
                     when = reached[_entry(codes, langs[active], len(reached))].astype(np.int64)
+                    when = np.where(when > 0, np.maximum(when, since), 0)
                     follows = np.flatnonzero((when[:-1] > 0) & (when[1:] > 0) & (np.diff(active) == 1))
                     follows = follows[piece[active[follows]] == piece[active[follows] + length]]
                     since, active = np.maximum(when[follows], when[follows + 1]), active[follows]
