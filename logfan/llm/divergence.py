@@ -28,10 +28,8 @@ from logfan.sources.work import checkpoint_frame
 IS_TERM = np.zeros(256, bool)
 IS_TERM[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 GROUP = ["lang", "source"]
-#: Shares are whole numbers: parts of a billion.
-UNIT = 1_000_000_000
-#: Terms times sources that one task compares at once.
-MATRIX_CELLS = 1 << 20
+#: Fewest and most terms times sources that one task compares at once.
+MATRIX_CELLS = (1 << 16, 1 << 22)
 #: Terms that are compared at once with those kept so far.
 SKYBAND_ROWS = 512
 
@@ -74,10 +72,19 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return found.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
 def _share(n: Column, total: Column, n_terms: Column) -> Column:
-    """Smoothed share of a count in all counts, in parts of a billion; exact beyond 64 bits."""
-    whole = F.greatest(total + 2 * n_terms, F.lit(1)).cast("decimal(20,0)")
-    return 1 + F.call_function("div", (n + 2).cast("decimal(20,0)") * F.lit(UNIT).cast("decimal(10,0)"), whole)
+    """Smoothed share of a count in all counts, in parts of a billion.
+
+    The billion is multiplied in two steps, with the remainder of the first carried into the
+    second, which is exact in 64 bits for up to 10^14 occurrences.
+    """
+    first, second = F.lit(31_250).cast("long"), F.lit(32_000).cast("long")
+    whole, scaled = F.greatest(total + 2 * n_terms, F.lit(1)), (n + 2) * first
+    return 1 + _div(scaled, whole) * second + _div(scaled % whole * second, whole)
 
 
 def _distances(key: tuple, table: pa.Table) -> pa.Table:
@@ -138,7 +145,7 @@ def _skyband(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def top_terms(shares: DataFrame, top: int) -> DataFrame:
     """The ``top`` terms of each source that exceed their share ``q`` in the language most."""
     p, q = F.col("p"), F.col("q")
-    value = F.call_function("div", (p - q) * (p - q), p + q).alias("value")
+    value = _div((p - q) * (p - q), p + q).alias("value")
     above = shares.where("p > q").select(*GROUP, "term", "n", "lang_n", value)
     order = [*GROUP, F.desc("n"), "lang_n", "term"]
 
@@ -155,7 +162,9 @@ def top_terms(shares: DataFrame, top: int) -> DataFrame:
 def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """The distance of each source to every other source of its language, the farthest first."""
     sources = groups.groupBy("lang").agg(F.count("*").alias("n_sources"))
-    sized = groups.join(sources, "lang").withColumn("blocks", 1 + F.call_function("div", F.col("n_terms") * F.col("n_sources"), F.lit(MATRIX_CELLS)))
+    n_sources = F.col("n_sources")
+    cells = F.greatest(F.lit(MATRIX_CELLS[0]), F.least(F.lit(MATRIX_CELLS[1]), n_sources * n_sources))
+    sized = groups.join(sources, "lang").withColumn("blocks", 1 + _div(F.col("n_terms") * n_sources, cells))
     cells = shares.join(sized.select(*GROUP, "blocks"), GROUP).select(
         "lang", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"), "source", "term", "p"
     )
@@ -188,12 +197,11 @@ def audit_sources(documents: DataFrame, min_documents: int = 10, top: int = 10)
     there is none.  Part ``term`` lists the ``top`` terms that the source uses more than its
     language does.  Equal values rank by text.  An empty table gives no rows.
     """
-    counted = checkpoint_frame(count_terms(documents))
-    terms = counted.where("term <> ''")
-    vocabulary = terms.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    vocabulary = vocabulary.where(F.col("docs") >= min_documents).drop("docs")
-    kept = checkpoint_frame(terms.drop("docs").join(vocabulary, ["lang", "term"]))
-    sizes = vocabulary.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("n_terms"))
+    over = Window.partitionBy("lang", "term")
+    counted = count_terms(documents).withColumns({"lang_n": F.sum("n").over(over), "lang_docs": F.sum("docs").over(over)})
+    counted = checkpoint_frame(counted.where((F.col("term") == "") | (F.col("lang_docs") >= min_documents)).drop("docs", "lang_docs"))
+    kept = counted.where("term <> ''")
+    sizes = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("n_terms"))
     totals = kept.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     groups = counted.where("term = ''").select(*GROUP).join(totals, GROUP, "left").join(sizes, "lang", "left").na.fill(0)
     groups = checkpoint_frame(groups)  # one row for each source of a language

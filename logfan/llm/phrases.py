@@ -138,6 +138,7 @@ def count_phrases(
         new = merged.where((F.col("n") >= min_count) & (F.col("before") < min_count) & (F.col("n_words") < longest))
         entries = new.select("phrase", F.xxhash64("lang").alias("lang_code")).mapInArrow(_entries(table_size), "entry long")
         entries = entries.distinct().toArrow().column("entry").to_numpy()  # at most one for each entry of the table
+        table.destroy()
         if len(entries):
             reached, last = reached.copy(), step
             reached[entries[reached[entries] == 0]] = step
