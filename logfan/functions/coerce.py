@@ -71,8 +71,8 @@ def utc_day(ts_ms: Column) -> Column:
 
 def utc_trunc(unit: str, ts_ms: Column) -> Column:
     """Epoch milliseconds truncated to a UTC `unit` ('hour', 'minute') as a timestamp; null outside the years 1 to 9999."""
-    step = F.lit(MS_PER[unit])
-    return utc_timestamp(ts_ms - F.pmod(ts_ms, step))
+    known = _in_range(ts_ms)
+    return F.timestamp_millis(known - F.pmod(known, F.lit(MS_PER[unit])))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -88,3 +88,9 @@ def ts_utc_day(ts: Column) -> Column:
 def ts_utc_trunc(unit: str, ts: Column) -> Column:
     """A timestamp column truncated to a UTC `unit`."""
     return utc_trunc(unit, F.unix_millis(ts))
+
+
+def floor_div(x: Column, step: int) -> Column:
+    """Whole steps in a long, rounded down; exact for every long, unlike a division of doubles."""
+    size = F.lit(step).cast("long")
+    return F.call_function("div", x, size) - F.when((x < 0) & (F.pmod(x, size) != 0), 1).otherwise(0)

@@ -9,7 +9,7 @@ Topic and group are separate columns, so ("AB", "C") and ("A", "BC") never mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from logfan.functions.schemas import LOG_GROUP, LOG_TOPIC
@@ -72,21 +72,73 @@ def starting_offsets(
     )
 
 
-def from_starting_offsets(raw: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or above their partition's start; partitions without a start return all rows.
+def committed_positions(ledger: DataFrame, topic: str, group_id: str) -> dict[int, int]:
+    """The group's committed offset of each partition of ``topic``: one row per partition."""
+    of_group = ledger.where((F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group_id)))
+    return {row["partition"]: row["until_offset"] for row in read_offsets(of_group).collect()}
 
-    ``starts`` has one row per partition (metadata sized), so the join plans as a
-    broadcast hash join once AQE sees its real size; the raw side is never shuffled
-    when it is.
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Conditions joined by OR as a balanced tree, which stays shallow for topics of many partitions."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
+def from_positions(starts: dict[int, int]) -> Column:
+    """Whether a record of one topic lies at or above its partition's start.
+
+    Partitions without a start pass whole.  All bounds are literals, so the scan skips row
+    groups that were read before.  Partitions without a start are described by the gaps
+    between the known ones, which the statistics of a row group can rule out.
     """
-    s = starts.select(*PARTITION_KEYS, F.col("start_offset").alias("_start"))
-    return (
-        raw.join(s, PARTITION_KEYS, "left")
-        .where(F.col("_start").isNull() | (F.col("_start") < 0) | (F.col("offset") >= F.col("_start")))
-        .select(*raw.columns)
+    partition, offset = F.col("partition"), F.col("offset")
+    known = sorted(starts)
+    if not known:
+        return F.lit(True)
+    wanted = [(partition == p) & (offset >= F.lit(starts[p])) for p in known]
+    gaps = [(partition > a) & (partition < b) for a, b in zip(known, known[1:], strict=False) if b - a > 1]
+    return _any_of([*wanted, partition < known[0], partition > known[-1], *gaps])
+
+
+def in_ranges(ranges: list[Row]) -> Column:
+    """Whether a record lies in its partition's range [from_offset, until_offset), as literals."""
+    partition, offset = F.col("partition"), F.col("offset")
+    return _any_of(
+        [(partition == r["partition"]) & (offset >= F.lit(r["from_offset"])) & (offset < F.lit(r["until_offset"])) for r in ranges]
     )
 
 
+class ObservedOffsets:
+    """End offsets and record count of a batch, measured by the job that reads the batch anyway.
+
+    Spark's observed metrics have no groups, so each partition number below ``n_partitions``
+    has its own.  If a batch holds a higher one, ``ends`` reads its offsets once more.
+    """
+
+    def __init__(self, batch: DataFrame, topic: str, n_partitions: int):
+        self.batch, self.topic, self.n_partitions = batch, topic, n_partitions
+        self.observation = Observation()
+        of_topic = F.col("topic") == F.lit(topic)
+        ends = [F.max(F.when(of_topic & (F.col("partition") == p), F.col("offset"))).alias(f"last_{p}") for p in range(n_partitions)]
+        highest = F.max(F.when(of_topic, F.col("partition"))).alias("highest")
+        #: The batch to write; the numbers are known once it was read in full.
+        self.records = batch.observe(self.observation, F.count_if(of_topic).alias("records"), highest, *ends)
+
+    def count(self) -> int:
+        return self.observation.get.get("records") or 0
+
+    def ends(self) -> DataFrame:
+        """``topic``, ``partition`` and ``until_offset`` of each partition in the batch."""
+        seen = self.observation.get
+        if (seen.get("highest") or 0) >= self.n_partitions:
+            return batch_offset_ranges(self.batch.where(F.col("topic") == F.lit(self.topic))).select(*PARTITION_KEYS, "until_offset")
+        last = {p: seen.get(f"last_{p}") for p in range(self.n_partitions)}
+        rows = [(self.topic, p, offset + 1) for p, offset in last.items() if offset is not None]
+        return self.batch.sparkSession.createDataFrame(rows, "topic string, partition int, until_offset long").coalesce(1)
+
+
 def consumer_lag(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """How far each group's committed position trails the end of each partition."""
     positions = read_offsets(ledger)

@@ -66,11 +66,13 @@ def has_start() -> Column:
 def is_one_object(value: Column) -> Column:
     """Nothing but white space stands around the first JSON object.
 
-    The parser stops after one object, so the text is read once more as the only element
-    of an array; no members are kept.
+    The parser stops after one value, so the text is read once more as the first element of
+    an array with an end marker behind it.  Only if both are found, and nothing else, did the
+    text hold just one object.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_none:string>>", JSON_OPTIONS)
-    return F.coalesce((F.size(wrapped) == 1) & F.regexp_like(value, F.lit(r"\}\s*$")), F.lit(False))
+    marked = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), "array<struct<_end:int>>", JSON_OPTIONS)
+    is_whole = F.transform(F.array(marked), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == 1))
+    return F.coalesce(F.get(is_whole, F.lit(0)), F.lit(False))
 
 
 def _err_is_object(envelope: Column, value: Column) -> Column:

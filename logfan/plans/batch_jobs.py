@@ -38,6 +38,7 @@ from logfan.operators.parse import STATUS, fail_on_reject, is_reject, parse_enve
 from logfan.operators.routing import MESSAGE_TYPE, Topics, message_array, with_message_fields
 from logfan.sinks.ledger import Ledger
 from logfan.sinks.topics import (
+    identity_headers,
     read_keyed_topic_table,
     read_topic_table,
     write_keyed_topic_table,
@@ -66,14 +67,21 @@ class SplitOutput:
         return f"{self.root}/tables/{name}"
 
 
-def fan_out(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """Every message of every record plus one quarantine row per reject, in one pass."""
+def fan_out(parsed: DataFrame, topics: Topics = Topics(), identify: bool = False) -> DataFrame:
+    """Every message of every record plus one quarantine row per reject, in one pass.
+
+    With ``identify``, messages carry their identity in ``headers``.
+    """
     raw_json = F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS], F.col(STATUS).alias("reason")))
     reject = F.when(
         is_reject(), F.array(F.struct(F.lit(QUARANTINE).alias("topic"), raw_json.alias("value")))
     )
     everything = F.concat(message_array(topics), F.coalesce(reject.cast(MESSAGE_TYPE), F.array().cast(MESSAGE_TYPE)))
-    return with_message_fields(parsed).select(F.inline(everything))
+    if not identify:
+        return with_message_fields(parsed).select(F.inline(everything))
+    numbered = with_message_fields(parsed).select("partition", "offset", F.posexplode(everything).alias("no", "message"))
+    headers = identity_headers(F.col("partition"), F.col("offset"), F.col("no"))
+    return numbered.select("message.topic", "message.value", headers.alias("headers"))
 
 
 def _decode(spark: SparkSession, out: SplitOutput, topic: str, columns: list[tuple[str, str]]) -> DataFrame:
@@ -89,6 +97,7 @@ def split_to_folder(
     on_invalid: str = "quarantine",
     typed_tables: bool = True,
     messages_dir: str | None = None,
+    identify: bool = False,
 ) -> SplitOutput:
     """Split a raw batch into messages, quarantine and (optionally) typed tables under ``root``."""
     spark = raw.sparkSession
@@ -98,7 +107,7 @@ def split_to_folder(
     elif on_invalid != "quarantine":
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     out = SplitOutput(root, messages_dir)
-    write_topic_table(fan_out(parsed, topics), out.messages)
+    write_topic_table(fan_out(parsed, topics, identify), out.messages)
     if typed_tables:
         tables = {
             "page": (topics.page, PAGE_COLUMNS),
@@ -157,17 +166,6 @@ def split_to_detail_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return counts
 
 
-def _in_ranges(raw: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Raw rows inside per-partition ranges; ``ranges`` holds at most one row per
-    partition, a size bounded by the topic's partition count, so it is broadcast."""
-    r = ranges.select("topic", "partition", F.col("from_offset").alias("_f"), F.col("until_offset").alias("_u"))
-    return (
-        raw.join(F.broadcast(r), ["topic", "partition"])
-        .where((F.col("offset") >= F.col("_f")) & (F.col("offset") < F.col("_u")))
-        .select(*RAW_COLUMNS)
-    )
-
-
 def default_replay_batch(spark: SparkSession, data_dir: str) -> tuple[str, int]:
     """The earliest planned recorded batch of the log topic that read any offsets."""
     row = (
@@ -200,7 +198,8 @@ def replay_batch(
         & (F.col("topic") == F.lit(LOG_TOPIC))
     )
     root = output_dir or work_dir(spark, "replay", f"query_id={query_id}", f"batch_id={batch_id}")
-    out = split_to_folder(_in_ranges(topic_source(spark, data_dir), ranges), root, typed_tables=False)
+    inside = O.in_ranges(ranges.collect())  # at most one row for each partition
+    out = split_to_folder(topic_source(spark, data_dir).where(inside), root, typed_tables=False)
     return split_messages(spark, out)
 
 
@@ -344,14 +343,20 @@ def merge_profiles(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-MERGED_DDL = "topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, version INT"
+MERGED_DDL = "topic STRING, partition INT, bucket BIGINT, offsets BINARY, version INT"
+
+
+def _is_marked(bitmap: Column, position: Column) -> Column:
+    """Whether a bit is set in a bitmap of ``bitmap_construct_agg``."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.expr("position div 8 + 1"), F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, position % 8) == 1
 
 
 class DeviceDimension:
     """A persistent device table, rewritten as a new version for each merged batch.
 
-    Versions live in ``<root>/v=<n>``.  ``<root>/merged`` lists the offset ranges merged so
-    far, so a record counts once, whenever it arrives and however batches are cut.
+    Versions live in ``<root>/v=<n>``.  ``<root>/merged`` marks the offsets merged so far, one
+    bit for each, so a record counts once, whenever it arrives and however batches are cut.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -376,29 +381,28 @@ class DeviceDimension:
         return self.spark.read.schema(PROFILE_DDL).parquet(f"{self.root}/v={v}")
 
     def merge(self, raw: DataFrame) -> bool:
-        """Merge the raw log records that lie in no merged offset range; False if there are none.
+        """Merge the raw log records whose offsets weren't merged before; False if there are none.
 
-        A batch holds all records between its first and last offset of a partition, with
-        their repeats, as a reader of the topic gets them.
+        Batches may come in any order and interleave.  Repeats of a record, which share its
+        offset, count if they come in the same batch.
         """
-        done = self.merged().select("topic", "partition", "from_offset", "until_offset").alias("done")
-        inside = (
-            (F.col("raw.topic") == F.col("done.topic"))
-            & (F.col("raw.partition") == F.col("done.partition"))
-            & (F.col("raw.offset") >= F.col("done.from_offset"))
-            & (F.col("raw.offset") < F.col("done.until_offset"))
+        keys = ["topic", "partition", "bucket"]
+        raw = raw.withColumns(
+            {"bucket": F.bitmap_bucket_number("offset"), "position": F.bitmap_bit_position("offset").cast("int")}
         )
-        new = raw.alias("raw").join(done, inside, "left_anti")
+        done = self.merged().select(*(F.col(c).alias(f"_{c}") for c in keys), "offsets")
+        same = [F.col(c) == F.col(f"_{c}") for c in keys]
+        new = raw.join(done, [*same, _is_marked(F.col("offsets"), F.col("position"))], "left_anti")
         version = self.version() + 1
-        ranges = O.batch_offset_ranges(new).select(
-            "topic", "partition", "from_offset", "until_offset", F.lit(version).alias("version")
-        )
-        ranges = self.spark.createDataFrame(ranges.collect(), MERGED_DDL)  # one row per partition
-        if ranges.isEmpty():
+        marks = new.groupBy(*keys).agg(F.bitmap_construct_agg("position").alias("offsets")).withColumn("version", F.lit(version))
+        staged = f"{self.root}/marks={version}"
+        marks.write.mode("overwrite").parquet(staged)
+        marks = self.spark.read.schema(MERGED_DDL).parquet(staged)
+        if marks.isEmpty():
             return False
-        pages = D.page_log(parse_envelopes(new))
+        pages = D.page_log(parse_envelopes(new.select(*RAW_COLUMNS)))
         merge_profiles(self.table(), profile_of(pages)).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        ranges.write.mode("append").parquet(f"{self.root}/merged")
+        marks.write.mode("append").parquet(f"{self.root}/merged")
         return True
 
 

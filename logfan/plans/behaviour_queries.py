@@ -135,8 +135,8 @@ def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active devices per app version per day, and their share of the day's devices."""
     pages = _pages(spark, data_dir).where(F.col("mid").isNotNull()).select(_day(), "version_code", "mid")
     per_version = pages.groupBy("day", "version_code").agg(F.count_distinct("mid").alias("devices"))
-    per_day = pages.groupBy("day").agg(F.count_distinct("mid").alias("_day_devices"))
-    return per_version.join(per_day, "day").select(
+    per_day = pages.groupBy(F.col("day").alias("_day")).agg(F.count_distinct("mid").alias("_day_devices"))
+    return per_version.join(per_day, F.col("day").eqNullSafe(F.col("_day"))).select(
         "day", "version_code", "devices", (F.col("devices") / F.col("_day_devices")).alias("share")
     )
 

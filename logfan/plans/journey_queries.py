@@ -63,7 +63,7 @@ def start_to_first_page_latency(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("mid", "ts", "is_page")
         .agg(F.collect_set(F.when(F.col("is_page") == 0, F.struct("vc"))).alias("versions"))
     )
-    latency = F.when(F.col("next.is_page") == 1, F.col("next.ts") - F.col("ts"))
+    latency = F.when(F.col("next.is_page") == 1, F.try_subtract("next.ts", "ts"))
     timed = (
         with_next(events, "mid", ["ts", "is_page"])
         .where("is_page = 0")
@@ -96,7 +96,7 @@ def next_item_suggestions(
     )
     moves = (
         with_next(views, "mid", ["ts", "page_item"])
-        .where((F.col("next.ts") - F.col("ts") <= gap_ms) & (F.col("next.page_item") != F.col("page_item")))
+        .where((F.try_subtract("next.ts", "ts") <= gap_ms) & (F.col("next.page_item") != F.col("page_item")))
         .select("mid", F.col("page_item").alias("item"), F.col("next.page_item").alias("next_item"))
         .distinct()
     )

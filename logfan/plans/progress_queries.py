@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logfan.functions.coerce import long_or_zero, ts_utc_day, ts_utc_trunc
 from logfan.functions.schemas import JSON_OPTIONS, LOG_GROUP, LOG_TOPIC
 from logfan.operators import offsets as O
-from logfan.operators.parse import ENV, STATUS, env, is_error, is_one_object, is_valid, parse_envelopes
+from logfan.operators.parse import env, is_error, is_one_object, is_valid, parse_envelopes
 from logfan.sinks.topics import start_position
 from logfan.sources.tables import read_extents, read_ledger, read_raw, topic_source
 
@@ -70,13 +70,8 @@ def topic_source_from_offsets(
     spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC, group_id: str = LOG_GROUP
 ) -> DataFrame:
     """Records of ``topic`` from the group's committed offsets on, inclusive."""
-    raw = topic_source(spark, data_dir, topic)
-    committed = O.read_offsets(
-        read_ledger(spark, data_dir).where(
-            (F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group_id))
-        )
-    ).select("topic", "partition", F.col("until_offset").alias("start_offset"))
-    return O.from_starting_offsets(raw, committed)
+    committed = O.committed_positions(read_ledger(spark, data_dir), topic, group_id)
+    return topic_source(spark, data_dir, topic).where(O.from_positions(committed))
 
 
 def _log_extents(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
@@ -185,9 +180,13 @@ def partition_traffic_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late valid client logs reach the broker, per broker day."""
+    """How late valid client logs reach the broker, per broker day.
+
+    Lateness beyond 64 bits, of a client time near the smallest long, counts as the largest long.
+    """
     p = parse_envelopes(topic_source(spark, data_dir)).where(is_valid())
-    lateness = F.unix_millis(F.col("broker_ts")) - long_or_zero(env("ts"))
+    lateness = F.try_subtract(F.unix_millis("broker_ts"), long_or_zero(env("ts")))
+    lateness = F.coalesce(lateness, F.lit((1 << 63) - 1))
     return (
         p.select(ts_utc_day(F.col("broker_ts")).alias("day"), lateness.alias("lateness_ms"))
         .groupBy("day")
@@ -232,11 +231,6 @@ def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records with their parse status, for reports that need both."""
-    return parse_envelopes(topic_source(spark, data_dir)).drop(ENV).withColumnRenamed(STATUS, "status")
-
-
 # DuckDB statements of what some of the queries above return, over the same
 # tables registered as views under their names; tests compare the two.
 DUPLICATE_RECORDS_SQL = """

@@ -118,6 +118,3 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of records per parse status."""
-    return parsed_log(spark, data_dir).groupBy(STATUS).count()

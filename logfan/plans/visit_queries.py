@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfan.functions.coerce import utc_day
+from logfan.functions.coerce import MS_PER_DAY, floor_div, utc_day
 from logfan.operators import details as D
 from logfan.operators.components import connected_components
 from logfan.plans.split_queries import parsed_log
@@ -44,11 +44,13 @@ def sessionize(pages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         F.max("ts").alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
         F.min(_first_page(F.col("ts"), F.col("page_id"))).alias("_entry"),
-        F.min(_first_page(-F.col("ts"), F.col("page_id"))).alias("_exit"),
+        # Inverted bits order times backwards, even the smallest one, which has no negative.
+        F.min(_first_page(F.bitwise_not("ts"), F.col("page_id"))).alias("_exit"),
     )
     order = Window.partitionBy("mid").orderBy("_b")
     prev_hi = F.lag("_hi").over(order)
-    starts = F.when(prev_hi.isNull() | (F.col("_lo") - prev_hi > gap_ms), 1).otherwise(0)
+    within = F.try_subtract("_lo", prev_hi) <= gap_ms  # null for a first bucket and beyond 64 bits
+    starts = F.when(within, 0).otherwise(1)
     numbered = buckets.withColumn("_new", starts).withColumn(
         "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -190,20 +192,21 @@ def display_click_through(spark: SparkSession, data_dir: str, window_ms: int = C
         .select("mid", F.col("page_item").alias("item"), "ts")
         .distinct()
     )
-    bucket = F.floor(F.col("ts") / F.lit(window_ms))
+    # Times count from the start of their bucket, so that no window ends beyond 64 bits.
+    since = F.pmod("ts", F.lit(window_ms).cast("long"))
+    bucket = floor_div(F.col("ts"), window_ms)
     imp_rows = imps.select(
-        "mid", "item", "ts", bucket.alias("_g"), "display_type", F.lit(1).alias("_imp"), F.lit(0).alias("_view")
+        "mid", "item", since.alias("_since"), bucket.alias("_g"), "display_type", F.lit(1).alias("_imp"), F.lit(0).alias("_view")
     )
     view_rows = views.select(
         "mid",
         "item",
-        "ts",
-        F.explode(F.array(bucket, bucket - 1)).alias("_g"),
+        F.inline(F.array(F.struct(since.alias("_since"), bucket.alias("_g")), F.struct((since + window_ms).alias("_since"), (bucket - 1).alias("_g")))),
         F.lit(None).cast("string").alias("display_type"),
         F.lit(0).alias("_imp"),
         F.lit(1).alias("_view"),
     )
-    ahead = Window.partitionBy("mid", "item", "_g").orderBy("ts").rangeBetween(1, window_ms)
+    ahead = Window.partitionBy("mid", "item", "_g").orderBy("_since").rangeBetween(1, window_ms)
     marked = imp_rows.unionByName(view_rows).withColumn("_clicked", F.max("_view").over(ahead))
     return (
         marked.where(F.col("_imp") == 1)
@@ -257,3 +260,19 @@ def heavy_hitter_items_approx(
         .where(F.col("count") >= least * F.col("all"))
         .select(F.col("item").alias("display_item"), F.col("count").alias("est_impressions"))
     )
+
+
+def correct_new_device_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views whose new-device flag holds only on the first day that the device was seen.
+
+    A reinstalled app reports a known device as new again.  'true' and 'false' become '1' and
+    '0' first.  Page views without a device or a time keep their flag, and a missing time
+    (0) is no earlier day.
+    """
+    pages = D.page_log(parsed_log(spark, data_dir))
+    day = floor_div(F.col("ts"), MS_PER_DAY)
+    seen = pages.where("mid IS NOT NULL AND ts <> 0").groupBy(F.col("mid").alias("_mid")).agg(F.min(day).alias("_first_day"))
+    flag = F.when(F.col("is_new") == "true", "1").when(F.col("is_new") == "false", "0").otherwise(F.col("is_new"))
+    known = (flag == "1") & (F.col("ts") != 0) & (F.col("_first_day") < day)
+    corrected = pages.join(seen, F.col("mid") == F.col("_mid"), "left").withColumn("is_new", F.when(known, "0").otherwise(flag))
+    return corrected.select(*pages.columns)

@@ -5,6 +5,10 @@ messages, ``partition``), with Kafka's message columns.  Writes overwrite the
 target folder, so a replayed batch replaces its earlier output instead of adding
 to it; a failed write raises and fails the batch before any offset commit.
 
+A message can carry its identity in its headers: the partition and offset of the record it
+came from, and its number among that record's messages.  A batch that is sent again after a
+crash repeats identities, so ``read_once`` passes each message on only the first time.
+
 The Kafka writer uses full acknowledgement and idempotent delivery; it needs the
 spark-sql-kafka connector on the classpath.
 """
@@ -14,34 +18,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfan.functions.murmur import broker_partition
+
 DEFAULT_KEY_PARTITIONS = 6
 MESSAGE_DDL = "key STRING, value STRING, topic STRING"
+HEADERS_DDL = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+IDENTITY = {"source_partition": "int", "source_offset": "bigint", "message_no": "int"}
+
+
+def identity_headers(*identity: Column) -> Column:
+    """Message headers with the values of ``IDENTITY``, in its order, as text."""
+    pairs = zip(IDENTITY, identity, strict=True)
+    return F.array(*(F.struct(F.lit(name).alias("key"), F.encode(value.cast("string"), "UTF-8").alias("value")) for name, value in pairs))
+
+
+def identity_of(headers: Column) -> list[Column]:
+    """The columns of ``IDENTITY`` from a message's headers; null where one is missing."""
+
+    def value(name: str) -> Column:
+        return F.decode(F.get(F.filter(headers, lambda h: h["key"] == name), F.lit(0))["value"], "UTF-8")
+
+    return [value(name).cast(kind).alias(name) for name, kind in IDENTITY.items()]
 
 
 def write_topic_table(messages: DataFrame, path: str) -> None:
-    """Write keyless ``(topic, value)`` messages to a topic table, replacing ``path``."""
+    """Write keyless ``(topic, value, [headers])`` messages to a topic table, replacing ``path``."""
+    headers = [c for c in messages.columns if c == "headers"]
     (
-        messages.select(F.lit(None).cast("string").alias("key"), "value", "topic")
+        messages.select(F.lit(None).cast("string").alias("key"), "value", *headers, "topic")
         .write.mode("overwrite")
         .partitionBy("topic")
         .parquet(path)
     )
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """Messages of a topic table: ``(topic, key, value)``."""
+def read_topic_table(spark: SparkSession, path: str, headers: bool = False) -> DataFrame:
+    """Messages of a topic table: ``(topic, key, value)``, and ``headers`` if asked for."""
     return (
-        spark.read.schema(MESSAGE_DDL)
+        spark.read.schema(f"{MESSAGE_DDL}, {HEADERS_DDL}")
         .option("basePath", path)
         .parquet(path)
-        .select("topic", "key", "value")
+        .select("topic", "key", "value", *(["headers"] if headers else []))
     )
 
 
+def stream_topic_table(spark: SparkSession, path: str) -> DataFrame:
+    """The topic table as a stream of ``(topic, key, value, headers)``."""
+    return spark.readStream.schema(f"{MESSAGE_DDL}, {HEADERS_DDL}").parquet(path)
+
+
+def read_once(messages: DataFrame, root: str) -> DataFrame:
+    """Read a stream of messages to its end, each only the first time that it was sent.
+
+    The identities read so far stay in the checkpoint under ``root``, so a restarted reader
+    drops what it had read before too.  They grow with the topics; long-running readers keep
+    them in RocksDB (``spark.sql.streaming.stateStore.providerClass``).  Returns all messages
+    read so far, with the columns of ``IDENTITY``.
+    """
+    known = messages.select(*identity_of(F.col("headers")), "topic", "value")
+    new = known.dropDuplicates(list(IDENTITY))
+    writer = new.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{root}/messages").awaitTermination()
+    return messages.sparkSession.read.schema(new.schema).parquet(f"{root}/messages")
+
+
 def key_partition(key: Column, partitions: int, value: Column | None = None) -> Column:
-    """Partition of a message key: equal keys share one; messages without a key spread by ``value``."""
+    """The partition that a broker gives a message key; messages without a key spread by ``value``."""
     spread = F.lit(0) if value is None else F.pmod(F.xxhash64(value), F.lit(partitions))
-    return F.when(key.isNull(), spread).otherwise(F.pmod(F.xxhash64(key), F.lit(partitions))).cast("int")
+    return F.coalesce(broker_partition(key, partitions), spread.cast("int"))
 
 
 def write_keyed_topic_table(messages: DataFrame, path: str, partitions: int = DEFAULT_KEY_PARTITIONS) -> None:
@@ -68,7 +112,7 @@ WRITE_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Send ``(topic, [key], value)`` messages to Kafka; returns once all are acknowledged."""
+    """Send ``(topic, [key], value, [headers])`` messages to Kafka; returns once all are acknowledged."""
     options = {"kafka.bootstrap.servers": bootstrap_servers, **WRITE_OPTIONS}
     messages.write.format("kafka").options(**options).save()
 

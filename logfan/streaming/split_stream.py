@@ -5,8 +5,8 @@ The split runs the same DataFrame transforms as the batch job inside
 ``foreachBatch``.  Each micro-batch writes to its own folder, keyed by a run key
 that is stable for one checkpoint and by the batch id, in overwrite mode, so a
 batch replayed after a crash replaces its earlier output instead of adding to
-it.  The batch's end offsets are appended to the ledger only after its output is
-written.  Stateful queries keep their state in the checkpoint; their final
+it.  The batch's end offsets, observed while its messages are written, are appended
+to the ledger afterwards.  Stateful queries keep their state in the checkpoint; their final
 tables are rebuilt from per-batch update folders (latest batch wins per key).
 
 Every query function here runs its stream with ``availableNow`` (process what
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from logfan.operators.routing import Topics
 from logfan.plans.batch_jobs import QUARANTINE, split_to_folder
 from logfan.sinks.ledger import Ledger
 from logfan.sinks.topics import MESSAGE_DDL, read_topic_table, write_kafka
-from logfan.sources.tables import read_ledger, read_raw, stream_topic
+from logfan.sources.tables import read_ledger, stream_topic
 from logfan.sources.work import new_run_dir
 
 DEFAULT_TRIGGER_SECONDS = 5
@@ -65,8 +66,11 @@ class SplitSink:
         group_id: str,
         topics: Topics,
         send: Callable[[DataFrame], None] | None = None,
+        report: bool = False,
     ):
         self.send = send
+        self.report = report
+        self.n_partitions = 64
         self.output_root = output_root
         self.ledger = ledger
         self.checkpoint = checkpoint
@@ -83,20 +87,36 @@ class SplitSink:
     def messages_dir(self, batch_id: int) -> str:
         return f"{self.output_root}/messages/run={self.run_key}/batch={batch_id}"
 
+    def report_dir(self, batch_id: int) -> str:
+        return f"{self.output_root}/reports/run={self.run_key}/batch={batch_id}"
+
+    def _report(self, batch_id: int, records: int, started_at: datetime) -> None:
+        """One row about the batch, in its own folder, which a replay of the batch overwrites."""
+        taken = datetime.now(timezone.utc) - started_at
+        row = (records, started_at, int(taken.total_seconds() * 1000))
+        rows = self.ledger.spark.createDataFrame([row], "records long, started_at timestamp, duration_ms long")
+        rows.coalesce(1).write.mode("overwrite").parquet(self.report_dir(batch_id))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        started_at = datetime.now(timezone.utc)
+        observed = O.ObservedOffsets(batch, LOG_TOPIC, self.n_partitions)
         split_to_folder(
-            batch,
+            observed.records,
             self.batch_dir(batch_id),
             self.topics,
             typed_tables=False,
             messages_dir=self.messages_dir(batch_id),
+            identify=self.send is not None,
         )
         if self.send:
-            written = read_topic_table(self.ledger.spark, self.messages_dir(batch_id))
+            written = read_topic_table(self.ledger.spark, self.messages_dir(batch_id), headers=True)
             self.send(written.where(F.col("topic") != F.lit(QUARANTINE)))
+        if self.report:
+            self._report(batch_id, observed.count(), started_at)
         # Written first, committed second: a crash in between replays the batch into
         # the same folder.  An empty batch commits nothing.
-        self.ledger.commit(O.batch_offset_ranges(batch), self.group_id, LOG_TOPIC)
+        if observed.count():
+            self.ledger.commit(observed.ends(), self.group_id, LOG_TOPIC)
 
 
 def split_stream(
@@ -109,15 +129,17 @@ def split_stream(
     topics: Topics = Topics(),
     trigger_seconds: int | None = None,
     send: Callable[[DataFrame], None] | None = None,
+    report: bool = False,
 ) -> StreamingQuery:
     """Start the continuous split of a streaming raw source.
 
     ``send`` gets each batch's messages before its offsets are committed, for example to
     pass them to a broker with ``write_kafka``; if it fails, so does the batch, and a restart
-    sends the batch again.
+    sends the batch again.  Its messages then carry the same identities (see ``read_once``).
+    With ``report``, each batch leaves a row about its size and duration.
     """
     checkpoint = checkpoint or f"{output_root}/checkpoint"
-    sink = SplitSink(output_root, ledger, checkpoint, group_id, topics, send)
+    sink = SplitSink(output_root, ledger, checkpoint, group_id, topics, send, report)
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_seconds)
 
@@ -183,15 +205,12 @@ def resume_source(
 ) -> DataFrame:
     """The log stream from the group's committed offsets, fixed when the job starts.
 
-    Start positions are read once and materialized (one small row per
-    partition), so commits made while the job runs do not move them.  A long backlog is
+    Start positions are read once, so commits made while the job runs do not move them, and
+    become literal bounds of the scan, which skips what was read before.  A long backlog is
     worked off in batches of ``max_bytes_per_trigger``.
     """
-    starts = O.starting_offsets(read_raw(spark, data_dir), ledger.read(), LOG_TOPIC, group_id)
-    fixed = spark.createDataFrame(starts.collect(), starts.schema)
-    return O.from_starting_offsets(
-        stream_topic(spark, data_dir, max_bytes_per_trigger=max_bytes_per_trigger), F.broadcast(fixed)
-    )
+    starts = O.committed_positions(ledger.latest(), LOG_TOPIC, group_id)
+    return stream_topic(spark, data_dir, max_bytes_per_trigger=max_bytes_per_trigger).where(O.from_positions(starts))
 
 
 def streaming_resume(
@@ -224,7 +243,7 @@ class UpdateLog:
         return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _run_update_stream(agg: DataFrame, root: str, trigger_seconds: int | None) -> UpdateLog:
+def run_update_stream(agg: DataFrame, root: str, trigger_seconds: int | None) -> UpdateLog:
     log = UpdateLog(f"{root}/updates")
     writer = (
         agg.writeStream.outputMode("update")
@@ -262,7 +281,7 @@ def stream_page_views_minutely(
         .groupBy("page_id", utc_trunc("minute", F.col("ts")).alias("minute"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
-    log = _run_update_stream(counts, root, trigger_seconds)
+    log = run_update_stream(counts, root, trigger_seconds)
     return log.latest(spark, ["page_id", "minute"], ["views"])
 
 
@@ -279,7 +298,7 @@ def stream_active_devices_daily(
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("devices"))
     )
-    log = _run_update_stream(devices, root, trigger_seconds)
+    log = run_update_stream(devices, root, trigger_seconds)
     return log.latest(spark, ["day"], ["devices"])
 
 
@@ -336,7 +355,7 @@ def stream_error_alerts(
         .select(F.col("w.start").alias("minute"), "version_code", "errors")
         .where(F.col("errors") >= threshold)
     )
-    log = _run_update_stream(counts, root, trigger_seconds)
+    log = run_update_stream(counts, root, trigger_seconds)
     return log.latest(spark, ["minute", "version_code"], ["errors"])
 
 

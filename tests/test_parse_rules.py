@@ -45,6 +45,11 @@ CASES = [
     ('{"common":{},"err":"boom"}', (0, 0, 0, 0, 0), "malformed"),
     ('{"common":{},"page":"x"}', (0, 0, 0, 0, 0), "malformed"),
     ('{"common":{},"page":{},"displays":[5]}', (0, 0, 0, 0, 0), "malformed"),
+    ('{"common":{},"page":{}}] }', (0, 0, 0, 0, 0), "malformed"),
+    ('{"common":{},"page":{}}] {"x":1}', (0, 0, 0, 0, 0), "malformed"),
+    ('{"common":{},"page":{}} {"x":1}', (0, 0, 0, 0, 0), "malformed"),
+    ('{"common":{},"page":{}},{"_end":1}', (0, 0, 0, 0, 0), "malformed"),
+    (' {"common":{},"page":{},"_end":2} \n', (1, 0, 0, 0, 0), None),
     ("null", (0, 0, 0, 0, 0), "malformed"),
     ("", (0, 0, 0, 0, 0), "malformed"),
     (None, (0, 0, 0, 0, 0), "malformed"),
