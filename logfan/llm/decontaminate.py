@@ -97,7 +97,7 @@ def _count_shingles(sizes: list[int], wanted) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-_PLACE_DDL = "doc long, tag int, n_words long, shingle long, place long, lead int, around array<long>"
+_PLACE_DDL = "doc long, tag long, n_words long, shingle long, place long, lead int, around array<long>"
 
 
 def _find_places(sizes: list[int], wanted, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -139,7 +139,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int =
     Needs ``doc_id`` and ``text`` of ``documents`` and ``item_id`` and ``text`` of
     ``benchmark``, and ignores other columns.  Returns one row per document: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside a window), ``items`` (sorted ids, as text, of the
-    items with a window here), ``text_hash`` (``hash(text)``) and ``contaminated`` (at least
+    items with a window here), ``text_hash`` (``xxhash64(text)``) and ``contaminated`` (at least
     one in ``one_in`` words is hit).  Words are runs of ASCII letters and digits and non-ASCII characters, A-Z in
     lower case.  An item shorter than a window is one window; items and documents without
     words match nothing.  An item without an id marks words but is not listed, and rows

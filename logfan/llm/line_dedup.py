@@ -43,8 +43,8 @@ from logfan.llm.repeats import NO_ID, kept_values, with_spans
 from logfan.sources.work import checkpoint_frame
 
 MIN_WORDS = 8
-_LINE_DDL = "doc long, tag int, start int, end int, whole long"
-_VARIANT_DDL = "doc long, tag int, start int, end int, role int, variant long"
+_LINE_DDL = "doc long, tag long, start int, end int, whole long"
+_VARIANT_DDL = "doc long, tag long, start int, end int, role int, variant long"
 SAME_PLACE, WHOLE, SHORTENED = 0, 1, 2
 
 
@@ -166,7 +166,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text"))
     texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").alias("tag"), "text", rest.alias("rest")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("tag"), "text", rest.alias("rest")
     )
     place = F.struct("doc", "start")
     bare = texts.select("doc", "tag", "text")

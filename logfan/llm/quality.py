@@ -28,7 +28,7 @@ MAX_NGRAM_SHARE: Mapping[int, float] = MappingProxyType({5: 0.3, 10: 0.2})
 MAX_LINE_SHARE = 0.4
 MAX_SYMBOLS_PER_WORD = 0.25
 
-_DDL = "doc_id long, text_hash int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, line_share double"
+_DDL = "doc_id long, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, line_share double"
 
 
 def _later_copies(keys: np.ndarray, all_copies: bool) -> np.ndarray:
@@ -102,14 +102,14 @@ def measure_quality(
     """Measure every document and decide whether to keep it.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  Returns one row per
-    input row: ``doc_id`` and ``text_hash`` (``hash(text)``); counts of words, their characters, symbols, repeated lines and words in
+    input row: ``doc_id`` and ``text_hash`` (``xxhash64(text)``); counts of words, their characters, symbols, repeated lines and words in
     repeated 3-grams; ``base_failed`` (too short, or over half of the words repeat);
     the shares of characters in repeated n-grams and lines; and ``kept``.  A null or
     empty text has no words and is not kept.
     """
     lengths = tuple(max_ngram_share)
     shares = "".join(f", share_{k} double" for k in lengths)
-    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     found = texts.mapInArrow(_measure(lengths), _DDL + shares)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     fine = (F.col("line_share") <= max_line_share) & (F.col("n_symbols") <= max_symbols_per_word * F.col("n_words"))

@@ -46,8 +46,8 @@ from logfan.sources.work import checkpoint_frame
 
 NO_ID = -(1 << 63)
 _POSITION = np.uint64((1 << 31) - 1)
-_RUN_DDL = "doc long, tag int, start int, count int, shared long, whole long"
-_PIECE_DDL = "doc long, tag int, start int, count int, shared long, part int, piece binary"
+_RUN_DDL = "doc long, tag long, start int, count int, shared long, whole long"
+_PIECE_DDL = "doc long, tag long, start int, count int, shared long, part int, piece binary"
 GROUP_PIECES = 8192
 #: Marks a group that holds all pieces of its content.
 ALL = -1
@@ -83,7 +83,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     that occurs several times.
     """
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").alias("tag"), "text"
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("tag"), "text"
     )
 
 
@@ -300,9 +300,9 @@ def repeated_spans(
         .repartitionByRange("shared", "part")
         .sortWithinPartitions("shared", "part", "doc", "start", "tag")
     )
-    inside = pieces.mapInArrow(_match_inside(unit, matcher), "doc long, tag int, start int, end int")
+    inside = pieces.mapInArrow(_match_inside(unit, matcher), "doc long, tag long, start int, end int")
     cut = pieces.where(F.col("part") != ALL).mapInArrow(
-        _cut_group_windows(unit), "doc long, tag int, run int, start int, shared long, window long"
+        _cut_group_windows(unit), "doc long, tag long, run int, start int, shared long, window long"
     )
     counted = cut.groupBy("shared", "window").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     across = (

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfan.llm.buffers import IS_SPACE, LOWER, blocks, ranges, signed, words
+from logfan.llm.buffers import IS_SPACE, LOWER, blocks, mix, ranges, signed, words
 from logfan.operators.components import connected_components
 from logfan.sources.work import checkpoint_frame
 
@@ -35,8 +35,8 @@ BITS = 64
 SHINGLE_SEED = 42
 
 
-def text_fingerprints(data: np.ndarray, bounds: np.ndarray, shingle: int) -> np.ndarray:
-    """One 64-bit fingerprint for each text of a block; zero for a text without words."""
+def text_fingerprints(data: np.ndarray, bounds: np.ndarray, shingle: int, n: int = 1) -> np.ndarray:
+    """``n`` 64-bit fingerprints for each text of a block, one row of them for each hash; zero for a text without words."""
     data = LOWER[data]
     inside = ~IS_SPACE[data]
     starts, ends, firsts = words(data, bounds, inside)
@@ -54,21 +54,23 @@ def text_fingerprints(data: np.ndarray, bounds: np.ndarray, shingle: int) -> np.
     hashes = np.array(
         [digest(spaced[a:b], SHINGLE_SEED) for a, b in zip(at[begin].tolist(), (at + sizes)[last].tolist(), strict=True)], np.uint64
     )
-    out = np.zeros(len(counts), np.uint64)
+    out = np.zeros((n, len(counts)), np.uint64)
     some = np.flatnonzero(counts)
-    if len(some):
+    for k in range(n if len(some) else 0):
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones = np.add.reduceat(bits, (np.cumsum(counts) - counts)[some], axis=0, dtype=np.int32)
-        out[some] = np.packbits(2 * ones > counts[some, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+        out[k, some] = np.packbits(2 * ones > counts[some, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+        hashes = mix(hashes + np.uint64(SHINGLE_SEED))  # the next fingerprint's hash of each shingle
     return out
 
 
-def _fingerprint(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fingerprint(shingle: int, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in blocks(batch, "text", 1 << 18):
-                codes = signed(text_fingerprints(data, bounds, shingle))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), codes], ["doc_id", "text_hash", "code"])
+                code, *others = map(signed, text_fingerprints(data, bounds, shingle, n))
+                names = ["doc_id", "text_hash", "code", *(f"code_{k}" for k in range(1, n))]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), code, *others], names)
 
     return run
 
@@ -248,22 +250,43 @@ def close_codes(codes: DataFrame, max_distance: int = 3, parts: int = 2) -> Data
     return found.join(moved, "moved").join(names, "other").select(F.col("code").alias("a"), "b")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_distance: int = 3, parts: int = 2) -> DataFrame:
+def _links_by(prints: DataFrame, other: str, max_distance: int, parts: int) -> DataFrame:
+    """Links between codes whose documents are close by another fingerprint."""
+    known = checkpoint_frame(prints.select(F.col(other).alias("other"), "code").distinct())
+    named = known.groupBy("other").agg(F.min("code").alias("least"))  # stands for all codes with this fingerprint
+    equal = known.join(named, "other").where("code <> least").select(F.col("least").alias("a"), F.col("code").alias("b"))
+    ends = [named.select(F.col("other").alias(side), F.col("least").alias(f"code_{side}")) for side in ("a", "b")]
+    close = close_codes(named.select(F.col("other").alias("code")), max_distance, parts).join(ends[0], "a").join(ends[1], "b")
+    return equal.unionByName(close.select(F.col("code_a").alias("a"), F.col("code_b").alias("b")))
+
+
+def near_duplicate_groups(
+    documents: DataFrame, shingle: int = 3, max_distance: int = 3, parts: int = 2, fingerprints: int = 1
+) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Needs the columns ``doc_id`` and ``text`` and ignores others.  Returns one row per
     input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, the
-    smallest doc_id of the group, ``text_hash`` (``hash(text)``) and ``is_first``, true for
+    smallest doc_id of the group, ``text_hash`` (``xxhash64(text)``) and ``is_first``, true for
     one document of each group and rows equal to it in id and text.  Shingles are
     ``shingle`` words with A-Z in lower case; a shorter text is one shingle, and texts
     without words (null, empty, white space) have fingerprint zero and so form a group like
     any other.  Null ids never name a group unless it has no other.
+
+    One changed word moves about half of all texts by more than three bits.  With several
+    ``fingerprints``, each from another hash of the shingles, documents are linked if any of
+    them is close, which finds most of the rest; ``fingerprint`` is the first.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
-    prints = checkpoint_frame(texts.mapInArrow(_fingerprint(shingle), "doc_id long, text_hash int, code long"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    others = [f"code_{k}" for k in range(1, fingerprints)]
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "text_hash", "code", *others))
+    prints = checkpoint_frame(texts.mapInArrow(_fingerprint(shingle, fingerprints), schema))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     classes = checkpoint_frame(prints.groupBy("code").agg(F.min(place).alias("smallest")))
-    linked = connected_components(close_codes(classes.select("code"), max_distance, parts)).withColumnRenamed("node", "code")
+    links = close_codes(classes.select("code"), max_distance, parts)
+    for other in others:
+        links = links.unionByName(checkpoint_frame(_links_by(prints, other, max_distance, parts)))
+    linked = connected_components(links).withColumnRenamed("node", "code")
     members = linked.join(classes, "code")
     named = members.join(members.groupBy("component").agg(F.min("smallest").alias("least")), "component").select("code", "least")
     labels = classes.join(named, "code", "left").select("code", F.coalesce("least", "smallest").alias("first"))

@@ -64,3 +64,15 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = near_duplicate_groups(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "x y z")], "doc_id long, text string"))
     assert sorted(map(str, (r.component_id for r in rows.collect()))) == ["4", "None", "None"]
+
+
+def test_copies_with_a_changed_word_are_found(spark):
+    """Made-up texts and a copy of each with one word more: several fingerprints link most of them."""
+    rng = random.Random(3)
+    texts = [[f"w{rng.randrange(3000)}" for _ in range(150)] for _ in range(200)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    rows += [(1000 + k, " ".join([*t[:70], "new", *t[70:]])) for k, t in enumerate(texts)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), fingerprints=6).collect()
+    group = {r.doc_id: r.component_id for r in found}
+    assert all(group[k] == k for k in range(200))
+    assert sum(group[1000 + k] == k for k in range(200)) >= 180
