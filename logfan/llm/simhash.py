@@ -250,13 +250,17 @@ def close_codes(codes: DataFrame, max_distance: int = 3, parts: int = 2) -> Data
     return found.join(moved, "moved").join(names, "other").select(F.col("code").alias("a"), "b")
 
 
-def _links_by(prints: DataFrame, other: str, max_distance: int, parts: int) -> DataFrame:
-    """Links between codes whose documents are close by another fingerprint."""
-    known = checkpoint_frame(prints.select(F.col(other).alias("other"), "code").distinct())
-    named = known.groupBy("other").agg(F.min("code").alias("least"))  # stands for all codes with this fingerprint
-    equal = known.join(named, "other").where("code <> least").select(F.col("least").alias("a"), F.col("code").alias("b"))
-    ends = [named.select(F.col("other").alias(side), F.col("least").alias(f"code_{side}")) for side in ("a", "b")]
-    close = close_codes(named.select(F.col("other").alias("code")), max_distance, parts).join(ends[0], "a").join(ends[1], "b")
+def _links_by_any(prints: DataFrame, columns: list[str], max_distance: int, parts: int) -> DataFrame:
+    """Links between the first codes of documents that are close by any of their fingerprints.
+
+    All fingerprints go through one search.  That two different ones are close by chance is as
+    rare as for two documents.
+    """
+    known = checkpoint_frame(prints.select(F.explode(F.array(*columns)).alias("any"), "code").distinct())
+    named = checkpoint_frame(known.groupBy("any").agg(F.min("code").alias("least")))  # stands for all with this fingerprint
+    equal = known.join(named, "any").where("code <> least").select(F.col("least").alias("a"), F.col("code").alias("b"))
+    ends = [named.select(F.col("any").alias(side), F.col("least").alias(f"code_{side}")) for side in ("a", "b")]
+    close = close_codes(named.select(F.col("any").alias("code")), max_distance, parts).join(ends[0], "a").join(ends[1], "b")
     return equal.unionByName(close.select(F.col("code_a").alias("a"), F.col("code_b").alias("b")))
 
 
@@ -283,9 +287,10 @@ def near_duplicate_groups(
     prints = checkpoint_frame(texts.mapInArrow(_fingerprint(shingle, fingerprints), schema))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     classes = checkpoint_frame(prints.groupBy("code").agg(F.min(place).alias("smallest")))
-    links = close_codes(classes.select("code"), max_distance, parts)
-    for other in others:
-        links = links.unionByName(checkpoint_frame(_links_by(prints, other, max_distance, parts)))
+    if others:
+        links = _links_by_any(prints, ["code", *others], max_distance, parts)
+    else:
+        links = close_codes(classes.select("code"), max_distance, parts)
     linked = connected_components(links).withColumnRenamed("node", "code")
     members = linked.join(classes, "code")
     named = members.join(members.groupBy("component").agg(F.min("smallest").alias("least")), "component").select("code", "least")
