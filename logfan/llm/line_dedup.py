@@ -39,7 +39,7 @@ from logfan.llm.buffers import (
     span_hash_without,
     words,
 )
-from logfan.llm.repeats import NO_ID, kept_values, with_spans
+from logfan.llm.repeats import NO_ID, join_groups, kept_values, with_spans
 from logfan.sources.work import checkpoint_frame
 
 MIN_WORDS = 8
@@ -189,9 +189,9 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     # shuffles the texts once for both.
     variants = texts.join(chosen, ["doc", "tag"], "left").mapInArrow(_make_variants, _VARIANT_DDL)
     same_place = F.col("role") == SAME_PLACE
+    variants = variants.withColumn("same_place", same_place)
     earliest = (
-        variants.withColumn("key", F.struct(same_place.alias("same_place"), "variant"))
-        .groupBy("key")
+        variants.groupBy("variant", "same_place")
         .agg(
             F.count("*").alias("n"),
             F.min(F.when(F.col("role") != SHORTENED, place)).alias("longer_sees"),
@@ -200,8 +200,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
         .where("n > 1")
     )
     near = (
-        variants.withColumn("key", F.struct(same_place.alias("same_place"), "variant"))
-        .join(earliest, "key")
+        join_groups(variants, earliest, "variant", "same_place")
         .where(place > F.when(F.col("role") == SHORTENED, F.col("longer_sees")).otherwise(F.col("shorter_sees")))
         .select("doc", "tag", "start", "end")
     )

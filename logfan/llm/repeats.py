@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logfan.llm.buffers import (
@@ -256,6 +256,34 @@ def _cut_group_windows(unit: Unit):
     return run
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Join rows with an aggregate over ``keys``, the first of them a long.
+
+    Spark can't split a hot key of a join while one side is still dealt out by the grouping.  The
+    first key is therefore negated after it, so both sides are dealt out anew and can be split.
+    """
+    others = [F.col(c) for c in groups.columns if c not in keys]
+    renamed = groups.select(F.bitwise_not(keys[0]).alias("_key_0"), *(F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys[1:], 1)), *others)
+    same = F.bitwise_not(keys[0]) == F.col("_key_0")
+    for i, key in enumerate(keys[1:], 1):
+        same &= F.col(key) == F.col(f"_key_{i}")
+    return rows.join(renamed, same).drop(*(f"_key_{i}" for i in range(len(keys))))
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """Spans ``doc, tag, start, end`` without overlaps: those of a document that overlap or touch become one."""
+    in_order = Window.partitionBy("doc", "tag").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reach, F.lit(True)).cast("long")
+    return (
+        spans.withColumn("opens", opens)
+        .withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc", "tag", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
+    )
+
+
 def repeated_spans(
     documents: DataFrame, unit: Unit, keep_first: bool, matcher: Matcher, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
@@ -263,14 +291,12 @@ def repeated_spans(
 
     ``documents`` comes from ``keyed``.  A window counts as repeated if it occurs
     anywhere else or, with ``keep_first``, if it occurs earlier: in a document with a
-    smaller id, or before it in the same one.  Ranges of one document may overlap.
+    smaller id, or before it in the same one.  Ranges of one document neither overlap nor touch.
     """
     runs = documents.select("doc", "tag", "text").mapInArrow(_find_runs(unit), _RUN_DDL)
     place = F.struct("doc", "start")
-    # The key is negated after the count, so Spark deals both sides of the join out anew and can
-    # split a content that very many runs share.
-    again = runs.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("shared").alias("again"))
-    runs = checkpoint_frame(runs.join(again, F.bitwise_not("shared") == F.col("again")).drop("again"))
+    again = runs.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    runs = checkpoint_frame(join_groups(runs, again, "shared"))
     alike = runs.groupBy("shared", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "tag", "count")).alias("first")
     )
@@ -279,7 +305,7 @@ def repeated_spans(
         return (place > F.struct(first["doc"], first["start"])) if keep_first else copies > 1
 
     copies = (
-        runs.join(alike.where("copies > 1"), ["shared", "whole"])
+        join_groups(runs, alike.where("copies > 1"), "shared", "whole")
         .where(repeats(F.col("first"), F.col("copies")))
         .select("doc", "tag", "start", (F.col("start") + F.col("count") + (unit.length - 1)).alias("end"))
     )
@@ -306,13 +332,13 @@ def repeated_spans(
     )
     counted = cut.groupBy("shared", "window").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     across = (
-        cut.join(counted, ["shared", "window"])
+        join_groups(cut, counted, "shared", "window")
         .where(repeats(F.col("first"), F.col("copies")))
         .groupBy("shared", "doc", "tag", "run")
         .agg(F.min("start").alias("start"), (F.max("start") + unit.length).cast("int").alias("end"))
         .select("doc", "tag", "start", "end")
     )
-    return copies.unionByName(inside).unionByName(across)
+    return merged(copies.unionByName(inside).unionByName(across))
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from logfan.llm.repeats import merged
 from logfan.llm.substring_dedup import SuffixAutomaton, drop_repeated_passages
 from logfan.llm.suffix_dedup import drop_repeated_bytes, tied_suffixes
 
@@ -108,3 +109,9 @@ def test_empty_table(spark):
 def test_a_bucket_without_ties():
     one = np.array([1])
     assert not tied_suffixes(one, np.arange(50, dtype=np.uint8), np.array([50]), np.arange(3), np.zeros(3, int), 40).any()
+
+
+def test_touching_spans_become_one(spark):
+    spans = [(1, 0, 0, 5), (1, 0, 5, 8), (1, 0, 2, 3), (1, 0, 9, 12), (1, 7, 8, 9), (2, 0, 0, 9), (2, 0, 0, 4), (2, 0, 6, 9)]
+    found = merged(spark.createDataFrame(spans, "doc long, tag long, start int, end int")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 0, 8), (1, 0, 9, 12), (1, 7, 8, 9), (2, 0, 0, 9)]
