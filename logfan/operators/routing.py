@@ -46,24 +46,6 @@ def encode_struct(fields: dict[str, Column]) -> Column:
     return F.to_json(F.struct(*[fields[k].alias(k) for k in sorted(fields)]))
 
 
-def encode(df: DataFrame, topic: str) -> DataFrame:
-    """Messages ``(topic, value)`` of a detail table, one per row."""
-    return df.select(
-        F.lit(topic).alias("topic"),
-        F.to_json(F.struct(*[F.col(c) for c in sorted(df.columns)])).alias("value"),
-    )
-
-
-def encode_records(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """Messages of the page, display, action and start tables."""
-    return (
-        encode(D.page_log(parsed), topics.page)
-        .unionByName(encode(D.page_display_log(parsed), topics.display))
-        .unionByName(encode(D.page_action_log(parsed), topics.action))
-        .unionByName(encode(D.start_log(parsed), topics.start))
-    )
-
-
 PAGE_PREFIX = "_pf_"
 START_PREFIX = "_sf_"
 
@@ -83,8 +65,11 @@ def with_message_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def message_array(topics: Topics = Topics()) -> Column:
-    """All messages a record of :func:`with_message_fields` yields, as one array column."""
+def message_array(topics: Topics = Topics(), errors: bool = True) -> Column:
+    """All messages a record of :func:`with_message_fields` yields, as one array column.
+
+    Without ``errors``, only those of the page, display, action and start tables.
+    """
     page_fields = {
         k: F.col(PAGE_PREFIX + k) for k in {**D.common_fields(), **D.page_fields(), **D.ts_field()}
     }
@@ -106,11 +91,17 @@ def message_array(topics: Topics = Topics()) -> Column:
         F.when(page_rows, element_msgs(env("displays"), topics.display, D.display_fields)),
         F.when(page_rows, element_msgs(env("actions"), topics.action, D.action_fields)),
         F.when(is_valid() & has_start(), F.array(msg(topics.start, encode_struct(start_fields)))),
-        F.when(is_error(), F.array(msg(topics.error, env("err")))),
     ]
+    if errors:
+        parts.append(F.when(is_error(), F.array(msg(topics.error, env("err")))))
     return F.concat(*[F.coalesce(p.cast(MESSAGE_TYPE), empty) for p in parts])
 
 
-def split_log(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """Keyless messages of every log, routed in one pass."""
-    return with_message_fields(parsed).select(F.inline(message_array(topics)))
+def split_log(parsed: DataFrame, topics: Topics = Topics(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keyless messages of every log, routed in one pass, with the columns ``keep`` of their record."""
+    return with_message_fields(parsed).select(*keep, F.inline(message_array(topics)))
+
+
+def encode_records(parsed: DataFrame, topics: Topics = Topics()) -> DataFrame:
+    """Messages of the page, display, action and start tables, encoded in one pass."""
+    return with_message_fields(parsed).select(F.inline(message_array(topics, errors=False)))

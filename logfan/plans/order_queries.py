@@ -21,30 +21,32 @@ def _identifier(event: Column, truth: Column, name: str) -> Column:
     return F.when((text != "") & ~nested & truth["data"][name].isNull(), text)
 
 
-def order_events(rows: DataFrame) -> DataFrame:
-    """Usable change events of the order table: ``type``, ``order_id``, ``user_id``, ``broker_ts``, ``position``.
+def order_records(rows: DataFrame) -> DataFrame:
+    """Every record of the change log as ``type``, ``order_id``, ``user_id``, ``broker_ts``, ``position``.
 
-    A text that isn't exactly one JSON object, another table's event and an event without an
-    order id are left out.  Ids are text, so 7 equals '7'.
+    ``order_id`` is null in records that aren't usable events of the order table: a text that
+    isn't exactly one JSON object, another table's event, or an event without an order id.
+    Ids are text, so 7 equals '7'.
     """
     value = F.col("value")
     event = F.from_json(value, "`table` string, type string, data struct<id:string,user_id:string>", JSON_OPTIONS)
     truth = F.from_json(value, "data struct<id:boolean,user_id:boolean>", JSON_OPTIONS)  # true and false are no ids
-    return (
-        rows.where(is_one_object(value))
-        .select("position", "broker_ts", F.inline(F.array(F.struct(event.alias("event"), truth.alias("truth")))))
-        .where("event.table = 'order_info'")
-        .select(
-            F.col("event.type").alias("type"),
-            _identifier(F.col("event"), F.col("truth"), "id").alias("order_id"),
-            _identifier(F.col("event"), F.col("truth"), "user_id").alias("user_id"),
-            "broker_ts",
-            "position",
-        )
-        .where("order_id IS NOT NULL")
+    checked = F.struct(event.alias("event"), truth.alias("truth"), is_one_object(value).alias("whole"))
+    usable = F.col("whole") & (F.col("event.table") == "order_info")
+    return rows.select("position", "broker_ts", F.inline(F.array(checked))).select(
+        F.col("event.type").alias("type"),
+        F.when(usable, _identifier(F.col("event"), F.col("truth"), "id")).alias("order_id"),
+        _identifier(F.col("event"), F.col("truth"), "user_id").alias("user_id"),
+        "broker_ts",
+        "position",
     )
 
 
+def order_events(rows: DataFrame) -> DataFrame:
+    """The usable change events of the order table among ``order_records``."""
+    return order_records(rows).where("order_id IS NOT NULL")
+
+
 def repeat_buyers_weekly(spark: SparkSession, data_dir: str, least: int = 2) -> DataFrame:
     """Users who placed two or more orders in a week (from Monday, UTC).
 

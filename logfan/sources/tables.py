@@ -48,21 +48,26 @@ def _is_local_file(path: str) -> bool:
     return "://" not in path and os.path.isfile(local)
 
 
-def stream_raw(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """The raw topic table read as a stream of appended files.
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of appended files.
 
     A table stored as a folder is streamed as is; a table stored as one file is
     streamed from its folder with a file-name filter, because a streaming file
     source watches folders.  ``max_bytes_per_trigger`` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    path = table_path(data_dir, RAW_TABLE)
+    path = table_path(data_dir, name)
     if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
+def stream_raw(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The raw topic table as a stream, with the fixed raw schema."""
+    return stream_table(spark, data_dir, RAW_TABLE, RAW_SCHEMA, max_bytes_per_trigger)
+
+
 def stream_topic(spark: SparkSession, data_dir: str, topic: str = LOG_TOPIC, **kw) -> DataFrame:
     return stream_raw(spark, data_dir, **kw).where(F.col("topic") == F.lit(topic))
