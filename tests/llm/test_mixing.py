@@ -61,6 +61,15 @@ def test_topics_follow_the_words_of_texts(spark):
     assert len(topics) == 3 and len({topic for _, topic in topics}) == 3
 
 
+def test_topics_are_learned_from_all_texts(spark):
+    """Made-up subjects, the second one so rare that no part of the corpus stands for the whole."""
+    rows = [(k, " ".join(f"{'rare' if k % 8000 == 2704 else 'usual'}{j}" for j in range(12)), "web", "en", "") for k in range(24_000)]
+    drawn = mix_documents(spark.createDataFrame(rows, DDL), n_topics=2).select("row.doc_id", "topic", "expected").collect()
+    topics = {r.topic for r in drawn if r.doc_id % 8000 != 2704}
+    rare = [r for r in drawn if r.doc_id % 8000 == 2704]
+    assert len(topics) == 1 and len(rare) == 3 and not topics & {r.topic for r in rare}
+
+
 def test_weights_match_a_plain_fit(spark):
     """Expected draws against proportional fitting with plain dictionaries, topics given."""
     rng = random.Random(2)
