@@ -26,15 +26,21 @@ def _log_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extents(spark, data_dir).where(F.col("topic") == F.lit(LOG_TOPIC))
 
 
+def recorded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every recorded micro-batch, once for each batch whose range holds them."""
+    records = topic_source(spark, data_dir)
+    times = O.coverage_counts(records, _log_extents(spark, data_dir)).where("times > 0")
+    # Only the short positions are held in memory; sorting whole records would spill them.
+    found = records.join(times.hint("shuffle_hash"), POSITION)
+    return found.select(records["*"], F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+
+
 def send_recorded_batches(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the messages of every recorded micro-batch, with their identities, to a topic table.
 
     A record in the ranges of several batches is sent once for each, as after a crash.
     """
-    records = topic_source(spark, data_dir)
-    times = O.coverage_counts(records, _log_extents(spark, data_dir)).where("times > 0")
-    sent = records.join(times, POSITION).select(records["*"], F.explode(F.sequence(F.lit(1).cast("long"), "times")))
-    messages = fan_out(parse_envelopes(sent), identify=True)
+    messages = fan_out(parse_envelopes(recorded_deliveries(spark, data_dir)), identify=True)
     write_topic_table(messages.where(F.col("topic") != F.lit(QUARANTINE)), path)
 
 

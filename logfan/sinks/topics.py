@@ -15,6 +15,9 @@ spark-sql-kafka connector on the classpath.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ from logfan.functions.murmur import broker_partition
 DEFAULT_KEY_PARTITIONS = 6
 MESSAGE_DDL = "key STRING, value STRING, topic STRING"
 HEADERS_DDL = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+#: JSON messages repeat their member names, which this codec packs best.
+CODEC = "zstd"
+#: A task writes to so many folders at a time; only rows for more folders are sorted first.
+OPEN_FOLDERS = 64
 IDENTITY = {"source_partition": "int", "source_offset": "bigint", "message_no": "int"}
 
 
@@ -41,15 +48,27 @@ def identity_of(headers: Column) -> list[Column]:
     return [value(name).cast(kind).alias(name) for name, kind in IDENTITY.items()]
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within it, rows go to their partition folders as they come.
+
+    Spark would otherwise sort each task's messages by folder, and large tasks spill them to disk.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_topic_table(messages: DataFrame, path: str) -> None:
     """Write keyless ``(topic, value, [headers])`` messages to a topic table, replacing ``path``."""
     headers = [c for c in messages.columns if c == "headers"]
-    (
-        messages.select(F.lit(None).cast("string").alias("key"), "value", *headers, "topic")
-        .write.mode("overwrite")
-        .partitionBy("topic")
-        .parquet(path)
-    )
+    table = messages.select(F.lit(None).cast("string").alias("key"), "value", *headers, "topic")
+    with unsorted_writes(messages.sparkSession):
+        table.write.mode("overwrite").partitionBy("topic").parquet(path, compression=CODEC)
 
 
 def read_topic_table(spark: SparkSession, path: str, headers: bool = False) -> DataFrame:
@@ -77,7 +96,7 @@ def read_once(messages: DataFrame, root: str) -> DataFrame:
     """
     known = messages.select(*identity_of(F.col("headers")), "topic", "value")
     new = known.dropDuplicates(list(IDENTITY))
-    writer = new.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+    writer = new.writeStream.format("parquet").options(checkpointLocation=f"{root}/checkpoint", compression=CODEC)
     writer.trigger(availableNow=True).start(f"{root}/messages").awaitTermination()
     return messages.sparkSession.read.schema(new.schema).parquet(f"{root}/messages")
 

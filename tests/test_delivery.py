@@ -6,7 +6,9 @@ from __future__ import annotations
 import inspect
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +156,19 @@ def test_messages_sent_again_are_read_once(spark, sf0001, scratch_dir):
     assert bag(read_once(stream_topic_table(spark, f"{scratch_dir}/sent"), f"{scratch_dir}/reader")) == bag(found)
 
 
+def test_sending_and_reading_keep_messages_small(spark, sf0001, scratch_dir):
+    plan = delivery_queries.recorded_deliveries(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    records = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in records
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    delivery_queries.read_messages_once(spark, sf0001, scratch_dir)
+    assert spark.conf.get(setting) == before
+    for folder in ("sent", "reader/messages"):
+        files = list(Path(scratch_dir, folder).rglob("*.parquet"))
+        assert files and {pq.read_metadata(f).row_group(0).column(0).compression for f in files if pq.read_metadata(f).num_rows} == {"ZSTD"}
+
+
 def test_missed_records(spark, sf001, scratch_dir):
     ledger, extents = read_ledger(spark, sf001).collect(), read_extents(spark, sf001).collect()
     ours = [r for r in ledger if r.group_id == "ODS_BASE_LOG_GROUP" and r.topic == "ODS_BASE_LOG"]
