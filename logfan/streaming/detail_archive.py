@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logfan.functions.coerce import ts_utc_day
 from logfan.operators.parse import parse_envelopes
 from logfan.operators.routing import Topics, split_log
+from logfan.sinks.topics import CODEC, unsorted_writes
 from logfan.sources.tables import stream_topic
 from logfan.sources.work import checkpoint_frame, new_run_dir
 
@@ -57,7 +58,8 @@ class DetailArchive:
     def _keep(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(batch.withColumn("day", ts_utc_day(F.col("broker_ts"))))
         messages = split_log(parsed, self.topics, keep=("day", "partition", "offset"))
-        messages.write.mode("overwrite").partitionBy("topic").parquet(f"{self.root}/small/batch={batch_id}")
+        with unsorted_writes(batch.sparkSession):
+            messages.write.mode("overwrite").partitionBy("topic").parquet(f"{self.root}/small/batch={batch_id}", compression=CODEC)
 
     def finished_until(self) -> int:
         """The last batch that the stream has finished, -1 if there is none."""
@@ -125,12 +127,9 @@ class DetailArchive:
         sizes = days.select(F.col("topic").alias("of_topic"), F.col("day").alias("of_day"), "bytes")
         dealt = messages.join(F.broadcast(sizes), (F.col("topic") == F.col("of_topic")) & F.col("day").eqNullSafe(F.col("of_day")))
         run = f"merge-{uuid.uuid4().hex}"
-        (
-            dealt.select(*MESSAGE, part.alias("part"))
-            .repartition("topic", "day", "part")
-            .write.partitionBy("topic", "day", "part")
-            .parquet(f"{self.root}/merged/run={run}")
-        )
+        parts = dealt.select(*MESSAGE, part.alias("part")).repartition("topic", "day", "part")
+        with unsorted_writes(self.spark):
+            parts.write.partitionBy("topic", "day", "part").parquet(f"{self.root}/merged/run={run}", compression=CODEC)
         self._list(days.select(F.lit(run).alias("run"), F.lit(until).alias("until_batch"), "topic", "day", "bytes"))
 
     def _list(self, merge: DataFrame) -> None:

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from logfan.functions.schemas import RAW_SCHEMA
@@ -60,6 +61,16 @@ def test_batches_merge_into_one_file_per_topic_and_day(spark, scratch_dir):
         add_file(spark, scratch_dir, 200, 9, 1)  # touches one of the merged days and a new one
 
 
+def test_small_and_merged_files_are_packed_tightly(spark, scratch_dir):
+    add_file(spark, scratch_dir, 0, 30, 0)
+    archive = DetailArchive(spark, f"{scratch_dir}/archive")
+    archive.start(stream_topic(spark, scratch_dir)).awaitTermination()
+    archive.merge()
+    for folder in ("small", "merged"):
+        files = list(Path(archive.root, folder).rglob("*.parquet"))
+        assert files and {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_interrupted_merge_changes_nothing(spark, scratch_dir):
     class Interrupted(DetailArchive):
         def _list(self, merge):
