@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from logfan.llm.mixing import mix_documents
+from logfan.llm.mixing import learn_topics, mix_documents
 
 DDL = "doc_id long, text string, source string, lang string, copies string"
 
@@ -70,6 +71,20 @@ def test_topics_are_learned_from_all_texts(spark):
     assert len(topics) == 1 and len(rare) == 3 and not topics & {r.topic for r in rare}
 
 
+def test_texts_are_dealt_out_once_to_learn_topics(spark):
+    """Every text is read once to weigh words and once to cluster, however often clustering starts over."""
+    read = spark.sparkContext.accumulator(0)
+
+    def words(doc_id):
+        read.add(1)
+        return [f"w{doc_id % 7}", f"v{doc_id % 5}"]
+
+    rows = spark.range(300).select(F.udf(words, "array<string>")("id").alias("words"), (F.col("id") / 300).alias("chance"))
+    texts = HashingTF(inputCol="words", outputCol="counts", numFeatures=64).transform(rows).select("counts", "chance")
+    assert learn_topics(texts, 3, 0) is not None
+    assert read.value == 2 * 300
+
+
 def test_weights_match_a_plain_fit(spark):
     """Expected draws against proportional fitting with plain dictionaries, topics given."""
     rng = random.Random(2)
