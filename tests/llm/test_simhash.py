@@ -60,6 +60,14 @@ def test_close_codes_lose_no_pair(spark, parts):
     assert found == {frozenset((a, b)) for a in codes for b in codes if a < b and (a ^ b).bit_count() <= 3}
 
 
+def test_search_stacks_no_python_steps(spark):
+    """Each step of a stack would hold a worker of its own for every running task."""
+    plan = close_codes(spark.createDataFrame([(k,) for k in range(50)], "code long"))._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Project" not in line]
+    assert "MapInArrow" in plan
+    assert not any("MapInArrow" in upper and "MapInArrow" in lower for upper, lower in zip(steps, steps[1:], strict=False))
+
+
 def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = near_duplicate_groups(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "x y z")], "doc_id long, text string"))
